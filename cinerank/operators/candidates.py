@@ -80,10 +80,12 @@ def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int,
 
 
 def popularity_candidates(interactions: DataFrame, catalog: DataFrame, model: DataFrame,
-                          n: int = CANDIDATES_PER_USER) -> DataFrame:
+                          n: int = CANDIDATES_PER_USER, users: DataFrame | None = None) -> DataFrame:
     """Per user: the first ``n`` popularity-model items not yet seen, then restricted
-    to the catalog without backfill, renumbered from 1."""
-    walked = first_unseen(interactions.select("userId"), interactions, model.select("itemid", "rank", "score"), n)
+    to the catalog without backfill, renumbered from 1. ``users`` defaults to every
+    user of ``interactions``."""
+    users = interactions.select("userId") if users is None else users
+    walked = first_unseen(users, interactions, model.select("itemid", "rank", "score"), n)
     kept = walked.join(catalog.select("itemid"), "itemid", "left_semi")
     w = Window.partitionBy("userId").orderBy("rank")
     return kept.select("userId", F.row_number().over(w).cast("int").alias("rank"), "itemid",
