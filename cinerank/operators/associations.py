@@ -1,0 +1,44 @@
+"""Frequent title sets and association rules with MLlib's parallel FP-growth.
+
+Each user is one transaction: the set of titles they interacted with (at most
+the catalog size). PFP shards the conditional FP-trees by item across the
+cluster, so no single task holds every transaction.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_SUPPORT = 0.01
+MIN_CONFIDENCE = 0.1
+MIN_LIFT = 1.0
+
+
+def transactions(interactions: DataFrame) -> DataFrame:
+    return interactions.groupBy("userId").agg(F.collect_set("itemid").alias("items"))
+
+
+def fit_itemsets(interactions: DataFrame, min_support: float = MIN_SUPPORT,
+                 min_confidence: float = MIN_CONFIDENCE) -> FPGrowthModel:
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+    return fp.fit(transactions(interactions))
+
+
+def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
+    """Every itemset in at least min_support x N transactions, items sorted ascending."""
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+
+
+def association_rules(model: FPGrowthModel, min_confidence: float = MIN_CONFIDENCE,
+                      min_lift: float = MIN_LIFT) -> DataFrame:
+    """Rules antecedent -> [consequent] with support, confidence and lift thresholds."""
+    rules = model.associationRules
+    return rules.filter((F.col("confidence") >= min_confidence) & (F.col("lift") >= min_lift)).select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent"),
+        F.col("support").cast("double"),
+        F.col("confidence").cast("double"),
+        F.col("lift").cast("double"),
+    )

@@ -161,3 +161,12 @@ WITH c AS (
 )
 SELECT itemid, interactions_7d, row_number() OVER (ORDER BY interactions_7d DESC, itemid)::INTEGER AS rank FROM c
 """)
+
+CENTERED_RATINGS_SQL = with_ctes(PREPARED_CTES, """
+WITH tr AS (
+    SELECT * FROM merged_interactions
+    WHERE createdAt <= (SELECT max(createdAt) FROM merged_interactions) - INTERVAL 7 DAY
+), m AS (SELECT userId, avg(rating) AS user_mean FROM tr GROUP BY userId)
+SELECT tr.userId, tr.itemid, tr.rating, m.user_mean::DOUBLE AS user_mean, (tr.rating - m.user_mean)::DOUBLE AS centered
+FROM tr JOIN m ON m.userId = tr.userId
+""")

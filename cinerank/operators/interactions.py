@@ -90,3 +90,25 @@ FROM (
       AND signalWeight > 0 AND signalWeight IN (1, 2)
 ) WHERE rn = 1
 """
+
+# DuckDB reference SQL: the first failing rule per distinct event id.
+REJECTED_SIGNALS_SQL_BODY = """
+SELECT DISTINCT id, userId, reason FROM (
+    SELECT id, userId,
+           CASE WHEN resourceType IS NULL OR resourceType NOT IN ('MOVIE', 'SERIES') THEN 'not_item_type'
+                WHEN resourceId IS NULL THEN 'null_resource'
+                WHEN signalWeight = 0 THEN 'zero_weight'
+                WHEN signalWeight < 0 THEN 'negative_weight'
+                WHEN signalWeight NOT IN (1, 2) THEN 'unmapped_weight'
+                WHEN resourceId NOT IN (SELECT itemid FROM catalog) THEN 'not_in_catalog'
+           END AS reason
+    FROM audit_logs
+) WHERE reason IS NOT NULL
+"""
+
+# DuckDB reference SQL: the de-duplicated log with its event date.
+INGESTED_LOG_SQL = """
+SELECT DISTINCT id, userId, sessionId, action, resourceType, resourceId, signalWeight, metadata,
+       createdAt, updatedAt, deletedAt, CAST(createdAt AS DATE) AS event_date
+FROM audit_logs
+"""

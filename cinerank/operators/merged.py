@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from ..functions.sql import with_ctes
 from .catalog import FLAT_CATALOG_SQL
-from .interactions import INTERACTIONS_SQL
+from .interactions import INTERACTIONS_SQL, REJECTED_SIGNALS_SQL_BODY
 
 # DuckDB reference SQL: the four prepared tables as CTEs over the raw tables.
 
@@ -31,3 +31,8 @@ MERGED_CATALOG_SQL = with_ctes(PREPARED_CTES, "SELECT * FROM merged_catalog")
 RATING_MATRIX_SQL = with_ctes(
     PREPARED_CTES,
     "SELECT userId, itemid, max(rating) AS rating FROM merged_interactions GROUP BY userId, itemid")
+
+REJECTED_SIGNALS_SQL = with_ctes(PREPARED_CTES, REJECTED_SIGNALS_SQL_BODY)
+ITEM_POPULARITY_SQL = with_ctes(PREPARED_CTES, """
+SELECT itemid, count(*)::BIGINT AS users FROM interactions GROUP BY itemid
+""")

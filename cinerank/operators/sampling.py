@@ -46,11 +46,16 @@ def catalog_positions(catalog: DataFrame) -> DataFrame:
 
 
 def negative_samples(train: DataFrame, catalog: DataFrame, seed: int = SAMPLING_SEED,
-                     ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
-    """(userId, itemid, label=0) negatives for every training user."""
+                     ratio: int = NEGATIVES_PER_POSITIVE, seen: DataFrame | None = None) -> DataFrame:
+    """(userId, itemid, label=0) negatives for every user of ``train``.
+
+    Each user gets min(ratio x rows in ``train``, unseen catalog items). Items
+    count as seen when the user has them in ``seen`` (default: ``train``).
+    """
     items = catalog_positions(catalog)
     n_items = items.agg(F.count(F.lit(1)).alias("_n_items"))
-    pairs = train.select("userId", "itemid").distinct()
+    pairs = (train if seen is None else seen).select("userId", "itemid").distinct() \
+        .join(train.select("userId").distinct(), "userId", "left_semi")
     per_user = train.groupBy("userId").agg(F.count(F.lit(1)).alias("_n_u"))
     seen_in_catalog = pairs.join(items.select("itemid"), "itemid", "left_semi") \
         .groupBy("userId").agg(F.count(F.lit(1)).alias("_seen"))

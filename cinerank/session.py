@@ -2,12 +2,16 @@
 
 Jobs never invent a storage folder: written tables, model runs and stream
 checkpoints live under the shared folder the cluster names in
-``spark.checkpoint.dir``. Callers that run without a cluster (tests, local
-trials) set that key themselves before calling in.
+``spark.checkpoint.dir``. Only a local-mode session without that setting
+falls back to a private temporary folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall time for timestamp_ntz arithmetic,
@@ -41,19 +45,37 @@ def apply_defaults(spark: SparkSession) -> None:
             pass
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: on a cluster a machine-local folder
-    would lose state whenever an executor or the driver moves.
+    On a cluster the setting is required: a machine-local folder would lose
+    state whenever an executor or the driver moves. A local-mode session
+    without the setting (a laptop trial, a test) gets a fresh private folder
+    under the system temporary directory instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running stored jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running stored jobs")
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="cinerank-")
+        root = _LOCAL_ROOTS[key]
+    root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return root
+
+
+def workspace(spark: SparkSession, base_dir: str) -> str:
+    """The folder for tables, models and stream state derived from one input folder."""
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    name = os.path.basename(os.path.abspath(base_dir).rstrip("/")) or "data"
+    return f"{shared_root(spark)}/cinerank/{name}-{digest}"
