@@ -155,7 +155,7 @@ def export_records(recommendations: DataFrame, users: DataFrame, model_name: str
     recs = F.coalesce(F.transform("_ranked", lambda x: x["item"]),
                       F.array().cast("array<struct<userId:string,itemid:string,score:double,title:string,type:string>>"))
     record = F.to_json(F.struct(F.col("userId").alias("user_id"), F.lit(model_name).alias("model"),
-                                recs.alias("recommendations")))
+                                recs.alias("recommendations")), {"ignoreNullFields": "false"})
     return every.select("userId", record.alias("record"))
 
 

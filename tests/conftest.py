@@ -16,6 +16,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="cinerank-test-", dir="/tmp")
+    os.makedirs(f"{scratch}/shared")
     session = build_session(
         master="local[4]",
         app_name="cinerank-tests",
