@@ -1,10 +1,12 @@
 """Truncated SVD candidate generator.
 
 The model factorises the user-centred rating matrix C (users x items, rating
-minus the user's mean on rated cells, 0 elsewhere) with MLlib's distributed
-``RowMatrix.computeSVD``: rows are sparse per-user vectors, so users are never
-bounded by one machine. Only V (items x k) and the singular values come back
-to the driver, which is where MLlib returns them.
+minus the user's mean on rated cells, 0 elsewhere) as an MLlib ``RowMatrix``
+of sparse per-user rows, so users are never bounded by one machine. For a
+catalog of up to ``GRAMIAN_MAX_ITEMS`` items, C^T C is summed in one
+distributed pass and its top eigenvectors are V; larger catalogs use MLlib's
+distributed ``computeSVD`` (Lanczos with distributed products). Only V
+(items x k) and the singular values come back to the driver.
 
 Predictions use U * Sigma = C * V, so a user's factor is z_u = sum_i c_ui v_i
 and P(u, i) = mean_u + z_u . v_i. Nothing users x items is stored: factors are
@@ -44,6 +46,10 @@ MAX_FACTORS = 50
 RATING_MIN, RATING_MAX = 1.0, 5.0
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 SCORE_USER_BLOCK = 256
+# Up to this many items the Gramian C^T C (items x items) is summed in one
+# distributed pass and decomposed on the driver; beyond it MLlib's distributed
+# Lanczos iterations keep driver memory at items x k.
+GRAMIAN_MAX_ITEMS = 4096
 
 USER_FACTOR_SCHEMA = StructType([
     StructField("userId", StringType()),
@@ -127,9 +133,13 @@ def fit_svd(spark: SparkSession, ratings: DataFrame, items: DataFrame, n_users:
         vectors = rows.select("cells").rdd.map(to_vector)
         vectors.persist()
         try:
-            svd = RowMatrix(vectors, numCols=n_items).computeSVD(k, computeU=False)
-            v = np.asarray(svd.V.toArray(), dtype=np.float64).reshape(n_items, -1)
-            sigma = np.asarray(svd.s.toArray(), dtype=np.float64)
+            matrix = RowMatrix(vectors, numCols=n_items)
+            if n_items <= GRAMIAN_MAX_ITEMS:
+                v, sigma = _top_right_singular(matrix.computeGramianMatrix().toArray(), k)
+            else:
+                svd = matrix.computeSVD(k, computeU=False)
+                v = np.asarray(svd.V.toArray(), dtype=np.float64).reshape(n_items, -1)
+                sigma = np.asarray(svd.s.toArray(), dtype=np.float64)
         finally:
             vectors.unpersist()
     else:
@@ -146,6 +156,19 @@ def fit_svd(spark: SparkSession, ratings: DataFrame, items: DataFrame, n_users:
                     item_factors=item_factors, n_users=n_users)
 
 
+def _top_right_singular(gram: np.ndarray, k: int, rcond: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Top-k eigenvectors of C^T C (the right singular vectors of C) and sqrt eigenvalues.
+
+    Like MLlib, singular values below ``rcond`` times the largest are dropped.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    order = np.argsort(values)[::-1][:k]
+    values = np.clip(values[order], 0.0, None)
+    sigma = np.sqrt(values)
+    keep = sigma > rcond * (sigma[0] if len(sigma) else 0.0)
+    return np.ascontiguousarray(vectors[:, order][:, keep]), sigma[keep]
+
+
 def _user_factor_fn(bc_v):
     def compute(batches):
         v = bc_v.value
