@@ -275,15 +275,21 @@ def random_holdout_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return random_holdout(prof.rating_matrix(load_prepared(spark, base_dir).merged_interactions))
 
 
+def _stored_training_pairs(spark: SparkSession, base_dir: str, p: Prepared, ts: training.TrainingSplit) -> DataFrame:
+    """Draw the labelled pairs once and store them, so later steps read a table."""
+    pairs = training_pairs(ts.train, negative_samples(ts.train, p.merged_catalog))
+    return _write_and_read(spark, base_dir, "training_pairs", pairs)
+
+
 def negative_samples_job(spark: SparkSession, base_dir: str) -> DataFrame:
     p = load_prepared(spark, base_dir)
-    return negative_samples(training.make_split(p, 7).train, p.merged_catalog)
+    pairs = _stored_training_pairs(spark, base_dir, p, training.make_split(p, 7))
+    return pairs.filter(F.col("label") == 0)
 
 
 def training_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     p = load_prepared(spark, base_dir)
-    train = training.make_split(p, 7).train
-    return training_pairs(train, negative_samples(train, p.merged_catalog))
+    return _stored_training_pairs(spark, base_dir, p, training.make_split(p, 7))
 
 
 def label_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,8 +300,7 @@ def label_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     p = load_prepared(spark, base_dir)
     ts = training.make_split(p, 7)
-    pairs = training_pairs(ts.train, negative_samples(ts.train, p.merged_catalog))
-    return training.training_features(p, ts, pairs)
+    return training.training_features(p, ts, _stored_training_pairs(spark, base_dir, p, ts))
 
 
 # --- SVD -----------------------------------------------------------------------------------

@@ -78,9 +78,11 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
     svd = fit_svd(spark, train, prepared.merged_catalog, n_factors=n_factors)
     popularity = popularity_model(train)
     negatives = negative_samples(train, prepared.merged_catalog)
-    pairs = training_pairs(train, negatives)
+    # The drawn pairs feed both the imputation means and the rows: draw them once.
+    pairs = training_pairs(train, negatives).persist()
     features = training_features(prepared, ts, pairs).persist()
     ranker = fit_ranker(features, max_iter=ranker_iterations)
+    pairs.unpersist()
     importance = feature_importance(spark, ranker)
     for row in importance.orderBy("rank").collect():
         log.info("feature importance %d: %s = %.4f", row["rank"], row["feature"], row["importance"])
