@@ -51,3 +51,25 @@ class CatalogTables:
 
 def read_catalog_tables(spark: SparkSession, base_dir: str) -> CatalogTables:
     return CatalogTables(**{name: read_table(spark, base_dir, name) for name in CATALOG_TABLES})
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Read one raw table from a relational database and apply its declared schema.
+
+    With ``partition_column`` (for the log, ``createdAt``) and bounds, Spark issues
+    ``num_partitions`` range queries in parallel instead of one full scan; filters
+    and the column list are pushed into each query.
+    """
+    options = dict(properties or {})
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism)))
+    df = reader.load()
+    schema = TABLE_SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
