@@ -35,3 +35,18 @@ def global_top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str =
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", start: int = 1) -> DataFrame:
+    """Number every row by a total ``order`` without routing the table through one task.
+
+    The sort is range-partitioned across the cluster; ``zipWithIndex`` counts
+    each sorted partition once and numbers rows by partition offset. The order
+    must be total (end it with a unique key) so the numbering is deterministic.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    ordered = df.orderBy(*order)
+    schema = StructType(list(ordered.schema.fields) + [StructField(rank_col, LongType(), False)])
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + start))
+    return df.sparkSession.createDataFrame(numbered, schema).withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ranking import top_n_per_key
+from ..functions.ranking import global_rank, top_n_per_key
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
@@ -26,13 +26,9 @@ RANK_BLOCK = 1024
 
 
 def popularity_model(train: DataFrame) -> DataFrame:
-    """Training interactions per item as ``score``, ranked (score desc, itemid asc).
-
-    The rank is a window over one row per item, so its input is catalog sized.
-    """
+    """Training interactions per item as ``score``, ranked (score desc, itemid asc)."""
     counts = train.groupBy("itemid").agg(F.count(F.lit(1)).cast("bigint").alias("score"))
-    w = Window.orderBy(F.col("score").desc(), F.col("itemid").asc())
-    return counts.select("itemid", "score", F.row_number().over(w).cast("int").alias("rank"))
+    return global_rank(counts, [F.col("score").desc(), F.col("itemid").asc()])
 
 
 def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int,
@@ -97,8 +93,7 @@ def popular_unseen_titles(interactions: DataFrame, catalog: DataFrame, top_n: in
     counts = interactions.groupBy("itemid").agg(F.count(F.lit(1)).cast("bigint").alias("popularity"))
     items = catalog.select("itemid", "title", "type").join(counts, "itemid", "left") \
         .withColumn("popularity", F.coalesce("popularity", F.lit(0)).cast("bigint"))
-    w = Window.orderBy(F.col("popularity").desc(), F.col("itemid").asc())
-    ranked = items.withColumn("rank", F.row_number().over(w))
+    ranked = global_rank(items, [F.col("popularity").desc(), F.col("itemid").asc()])
     walked = first_unseen(interactions.select("userId"), interactions, ranked, top_n)
     w_user = Window.partitionBy("userId").orderBy("rank")
     return walked.select("userId", F.row_number().over(w_user).cast("int").alias("rank"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import global_rank
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
@@ -85,17 +86,13 @@ def item_features(interactions: DataFrame, catalog: DataFrame, anchor: DataFrame
 
 
 def item_trend(interactions: DataFrame, anchor: DataFrame | None = None) -> DataFrame:
-    """Items with events in the 7 days up to the anchor, ranked by that count.
-
-    The rank is a window over the trending items only, at most the catalog size.
-    """
+    """Items with events in the 7 days up to the anchor, ranked by that count."""
     if anchor is None:
         anchor = interactions.agg(F.max("createdAt").alias("anchor"))
     recent = interactions.join(F.broadcast(anchor.select("anchor")), how="inner", on=F.lit(True)) \
         .filter(F.col("createdAt") >= _trend_start(F.col("anchor")))
     counts = recent.groupBy("itemid").agg(F.count(F.lit(1)).cast("bigint").alias("interactions_7d"))
-    w = Window.orderBy(F.col("interactions_7d").desc(), F.col("itemid").asc())
-    return counts.select("itemid", "interactions_7d", F.row_number().over(w).cast("int").alias("rank"))
+    return global_rank(counts, [F.col("interactions_7d").desc(), F.col("itemid").asc()])
 
 
 def attach_features(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

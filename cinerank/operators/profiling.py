@@ -9,7 +9,7 @@ its own construction, never by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_top_n, rank_all_per_key, top_n_per_key
@@ -138,10 +138,9 @@ def activity_histogram(interactions: DataFrame, bins: int = HISTOGRAM_BINS) -> D
 
 def action_breakdown(interactions: DataFrame) -> DataFrame:
     counts = interactions.groupBy("action").agg(F.count(F.lit(1)).cast("bigint").alias("interactions"))
-    # The window spans one row per distinct action: a small, bounded set.
-    total = F.sum("interactions").over(Window.partitionBy())
-    return counts.select("action", "interactions",
-                         (F.col("interactions") * F.lit(100.0) / total).alias("pct"))
+    total = interactions.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+        "action", "interactions", (F.col("interactions") * F.lit(100.0) / F.col("_total")).alias("pct"))
 
 
 def top_users(interactions: DataFrame, top_n: int = 30) -> DataFrame:

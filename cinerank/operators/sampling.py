@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_uint32
+from ..functions.ranking import global_rank
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
@@ -37,12 +38,8 @@ def _digest60(*parts: Column) -> Column:
 
 
 def catalog_positions(catalog: DataFrame) -> DataFrame:
-    """(itemid, idx): catalog items numbered 0..N-1 in itemid order.
-
-    The numbering window runs over one row per catalog item.
-    """
-    w = Window.orderBy("itemid")
-    return catalog.select("itemid").distinct().select("itemid", (F.row_number().over(w) - 1).alias("idx"))
+    """(itemid, idx): catalog items numbered 0..N-1 in itemid order."""
+    return global_rank(catalog.select("itemid").distinct(), [F.col("itemid").asc()], rank_col="idx", start=0)
 
 
 def negative_samples(train: DataFrame, catalog: DataFrame, seed: int = SAMPLING_SEED,
