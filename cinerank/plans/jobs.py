@@ -239,11 +239,12 @@ def centered_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popularity_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The popularity generator; saved as a model artifact of its own run."""
+    """The popularity generator, saved and published as a model artifact of its own run."""
     ts = training.make_split(load_prepared(spark, base_dir), 7)
     store = _store(spark, base_dir)
     run_id = new_run_id()
-    entry = store.save_table(run_id, "popularity_model_only", popularity_model(ts.train), {"val_days": 7})
+    entry = store.save_table(run_id, training.POPULARITY_MODEL, popularity_model(ts.train), {"val_days": 7})
+    store.publish([entry])
     return store.read_table(run_id, entry.model_name)
 
 
@@ -366,9 +367,8 @@ def publish_model_artifacts_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def load_model_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manifest rows of the newest run, read back by its run id."""
-    ensure_models(spark, base_dir)
-    store = _store(spark, base_dir)
-    return store.load_version(store.latest_run_id())
+    models = ensure_models(spark, base_dir)
+    return _store(spark, base_dir).load_version(models.run_id)
 
 
 def latest_model_version_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ class ServingModels:
 
 
 def load_serving_models(spark: SparkSession, store: ModelStore, run_id: str | None = None) -> ServingModels | None:
-    """Read the three models of one published run (the newest by default); None if none exists."""
-    run_id = run_id or store.latest_run_id()
+    """Read the models of one published run (by default the newest with a ranker); None if none exists."""
+    run_id = run_id or store.latest_run_id(RANKER_MODEL)
     if run_id is None:
         return None
     item_factors = store.read_table(run_id, SVD_ITEM_FACTORS)

@@ -7,6 +7,7 @@ the split check, the SVD fit, the ranker fit and the artifact writes.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -32,6 +33,18 @@ SVD_USER_FACTORS = "svd_user_factors"
 MODEL_NAMES = (SVD_USER_FACTORS, SVD_ITEM_FACTORS, POPULARITY_MODEL, RANKER_MODEL)
 
 
+class _Stopwatch:
+    """Logs the wall time of each training phase."""
+
+    def __init__(self):
+        self.last = time.perf_counter()
+
+    def lap(self, phase: str) -> None:
+        now = time.perf_counter()
+        log.info("training phase %s took %.1f s", phase, now - self.last)
+        self.last = now
+
+
 @dataclass
 class TrainingSplit:
     split: DataFrame        # merged interactions with 'split'
@@ -73,15 +86,19 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
                       store: ModelStore | None = None, ranker_iterations: int | None = None,
                       n_factors: int = MAX_FACTORS) -> TrainedModels:
     """Fit both candidate generators and the ranker; publish them as one run when a store is given."""
+    clock = _Stopwatch()
     ts = make_split(prepared, val_days)
     train = ts.train.persist()
+    clock.lap("time split")
     svd = fit_svd(spark, train, prepared.merged_catalog, n_factors=n_factors)
     popularity = popularity_model(train)
+    clock.lap("svd fit")
     negatives = negative_samples(train, prepared.merged_catalog)
     # The drawn pairs feed both the imputation means and the rows: draw them once.
     pairs = training_pairs(train, negatives).persist()
     features = training_features(prepared, ts, pairs).persist()
     ranker = fit_ranker(features, max_iter=ranker_iterations)
+    clock.lap("sampling, features and ranker fit")
     pairs.unpersist()
     importance = feature_importance(spark, ranker)
     for row in importance.orderBy("rank").collect():
@@ -102,6 +119,7 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
                                  **({"maxIter": str(ranker_iterations)} if ranker_iterations else {})}),
         ]
         manifest = store.publish(entries)
+        clock.lap("artifacts")
     train.unpersist()
     return TrainedModels(run_id=run_id, svd=svd, popularity=popularity, ranker=ranker,
                          importance=importance, split=ts, manifest=manifest)
