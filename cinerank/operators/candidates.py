@@ -32,7 +32,7 @@ def popularity_model(train: DataFrame) -> DataFrame:
 
 
 def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int,
-                 pad: int | None = None) -> DataFrame:
+                 pad: int | None = None, block: int = RANK_BLOCK) -> DataFrame:
     """For each user, the first ``n`` items of ``ranked`` (by ``rank``) not in ``seen``.
 
     ``users`` has ``userId``; ``seen`` has (userId, itemid) pairs; ``ranked`` has
@@ -64,8 +64,8 @@ def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int,
         "userId", (F.lit(n) + F.col("_seen_ranked")).alias("_bound"))
     blocks = slow_users.select(
         "userId", "_bound",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_bound") - 1) / RANK_BLOCK).cast("int"))).alias("_block"))
-    blocked = ranked.withColumn("_block", F.floor((F.col("rank") - 1) / RANK_BLOCK).cast("int"))
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_bound") - 1) / block).cast("int"))).alias("_block"))
+    blocked = ranked.withColumn("_block", F.floor((F.col("rank") - 1) / block).cast("int"))
     slow = blocks.join(blocked, "_block").filter(F.col("rank") <= F.col("_bound")) \
         .select("userId", "itemid", "rank", *payload)
 

@@ -156,3 +156,20 @@ def test_frequent_itemsets_brute_force(spark):
         assert r.confidence == pytest.approx(want[s] / want[tuple(r.antecedent)])
         assert r.lift == pytest.approx(r.confidence / (want[tuple(r.consequent)] / 5))
         assert r.confidence >= 0.1 and r.lift >= 1.0
+
+
+@pytest.mark.parametrize("n,pad,block", [(3, 1, 1024), (5, 0, 2), (10, 2, 7)])
+def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, pad, block):
+    from cinerank.operators.candidates import first_unseen
+    mi = prepared.merged_interactions
+    counts = mi.groupBy("itemid").count().toPandas()
+    counts = counts.sort_values(["count", "itemid"], ascending=[False, True]).reset_index(drop=True)
+    counts["rank"] = range(1, len(counts) + 1)
+    ranked = spark.createDataFrame(counts[["itemid", "rank"]])
+    got = first_unseen(mi.select("userId"), mi, ranked, n, pad=pad, block=block).toPandas()
+    seen = mi.select("userId", "itemid").toPandas().groupby("userId").itemid.apply(set).to_dict()
+    order = counts.itemid.tolist()
+    for user, items in seen.items():
+        want = [x for x in order if x not in items][:n]
+        mine = got[got.userId == user].sort_values("rank").itemid.tolist()
+        assert mine == want, user
