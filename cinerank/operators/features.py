@@ -27,8 +27,6 @@ FEATURE_COLUMNS = (
     "is_series",
     "user_item_rating_diff",
 )
-USER_FEATURES = ("user_interaction_count", "user_avg_rating", "user_std_rating")
-ITEM_FEATURES = ("item_popularity_all_time", "item_avg_rating", "item_popularity_7d", "is_movie", "is_series")
 TREND_DAYS = 7
 DEFAULT_RATING = 3.0
 

@@ -24,7 +24,7 @@ from ..operators.interactions import prepare_interactions, rated_signals, reject
 from ..operators.ranker import feature_importance, score_pairs
 from ..operators.sampling import negative_samples, training_pairs
 from ..operators.similarity import similar_items, similar_items_approx
-from ..operators.splits import check_split, random_holdout
+from ..operators.splits import random_holdout
 from ..operators.svd import centered_ratings, evaluate_predictions, fit_svd, predict_pairs, svd_candidates
 from ..session import workspace
 from ..sources.artifacts import ModelStore, new_run_id
@@ -517,7 +517,3 @@ def user_features_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                         _stream_root(spark, base_dir, "user_features"),
                                         read_catalog_tables(spark, base_dir))
 
-
-def check_training_split(spark: SparkSession, base_dir: str) -> dict:
-    """Counts of both split parts (raises when the training part is empty)."""
-    return check_split(training.make_split(load_prepared(spark, base_dir), 7, check=False).split)

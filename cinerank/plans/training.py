@@ -25,7 +25,6 @@ from .prepare import Prepared
 
 log = logging.getLogger(__name__)
 
-SVD_MODEL = "svd_model"
 POPULARITY_MODEL = "popularity_model"
 RANKER_MODEL = "ranker"
 SVD_ITEM_FACTORS = "svd_item_factors"
