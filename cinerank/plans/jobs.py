@@ -406,9 +406,12 @@ def ranker_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommend_top_n_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 per user from the newest published run; stored as the recommendations table."""
-    p = load_prepared(spark, base_dir)
-    recs = serving.recommend_top_n(spark, p, ensure_models(spark, base_dir), serving.DEFAULT_TOP_N)
-    return _write_and_read(spark, base_dir, "recommendations", recs)
+    models = ensure_models(spark, base_dir)
+    p = load_prepared(spark, base_dir).persist()
+    table = _table(spark, base_dir, "recommendations")
+    table.write(serving.recommend_top_n(spark, p, models, serving.DEFAULT_TOP_N))
+    p.unpersist()
+    return table.read()
 
 
 def recommend_for_user_job(spark: SparkSession, base_dir: str, user_id: str | None = None,
@@ -423,10 +426,12 @@ def recommend_for_user_job(spark: SparkSession, base_dir: str, user_id: str | No
 
 def export_recommendations_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One JSON record per user, written as JSON lines to the exports folder."""
-    p = load_prepared(spark, base_dir)
-    recs = serving.recommend_top_n(spark, p, ensure_models(spark, base_dir), serving.DEFAULT_TOP_N)
+    models = ensure_models(spark, base_dir)
+    p = load_prepared(spark, base_dir).persist()
+    recs = serving.recommend_top_n(spark, p, models, serving.DEFAULT_TOP_N)
     table = _table(spark, base_dir, "recommendation_records")
     table.write(serving.export_records(recs, p.merged_interactions))
+    p.unpersist()
     records = table.read()
     serving.write_records(records, f"{workspace(spark, base_dir)}/exports/{new_run_id()}")
     return records

@@ -86,6 +86,8 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
                       n_factors: int = MAX_FACTORS) -> TrainedModels:
     """Fit both candidate generators and the ranker; publish them as one run when a store is given."""
     clock = _Stopwatch()
+    # Every step below reads the merged tables; aggregate the log once for the run.
+    prepared.persist()
     ts = make_split(prepared, val_days)
     train = ts.train.persist()
     clock.lap("time split")
@@ -120,5 +122,6 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
         manifest = store.publish(entries)
         clock.lap("artifacts")
     train.unpersist()
+    prepared.unpersist()
     return TrainedModels(run_id=run_id, svd=svd, popularity=popularity, ranker=ranker,
                          importance=importance, split=ts, manifest=manifest)
