@@ -133,3 +133,14 @@ def test_model_store_round_trip(spark):
     listing = store.list_versions().collect()
     assert len(listing) == 3
     assert sum(1 for r in listing if r.error) == 1
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, sf001):
+    from cinerank.sources.incremental import merge_interactions
+    log = read_audit_logs(spark, sf001)
+    early = log.filter(F.col("updatedAt") < F.lit("2026-04-01"))
+    late = log.filter(F.col("updatedAt") >= F.lit("2026-04-01"))
+    once = merge_interactions(prepare_interactions(early), late)
+    twice = merge_interactions(once, late)
+    _same(once, twice)
+    _same(once, prepare_interactions(log))
