@@ -210,7 +210,9 @@ def eda_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, df in reports.items():
         rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("record"))
         out = rows if out is None else out.unionByName(rows)
-    return _write_and_read(spark, base_dir, "eda_report", out)
+    report = _write_and_read(spark, base_dir, "eda_report", out)
+    p.unpersist()
+    return report
 
 
 # --- features, splits, candidates --------------------------------------------------------------
@@ -339,7 +341,9 @@ def svd_evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_svd(spark, pairs.filter(~F.col("is_test")).select("userId", "itemid", "rating"), items,
                     n_users=n_users)
     scored = predict_pairs(model, pairs.filter(F.col("is_test")).select("userId", "itemid", "rating"))
-    return evaluate_predictions(scored)
+    result = _write_and_read(spark, base_dir, "svd_evaluation", evaluate_predictions(scored))
+    pairs.unpersist()
+    return result
 
 
 # --- ranker and serving ---------------------------------------------------------------------------
