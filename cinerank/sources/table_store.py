@@ -109,9 +109,23 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
-    def read_all(self, schema: StructType, before: str | None = None) -> DataFrame:
-        """Union of every committed version (one commit per version key): an append-only log."""
-        paths = [r["path"] for r in self._latest_per_version(before).collect()]
+    def read_all(self, schema: StructType, before: str | None = None, after: str | None = None) -> DataFrame:
+        """Union of every committed version (one commit per version key): an append-only log.
+
+        ``before`` and ``after`` bound the version keys (both exclusive).
+        """
+        versions = self._latest_per_version(before)
+        if after is not None:
+            versions = versions.filter(F.col("version") > after)
+        paths = [r["path"] for r in versions.collect()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def latest_commit(self, before: str | None = None) -> tuple[str | None, str | None]:
+        """(version, path) of the newest committed version, optionally before a key."""
+        commits = self.commits()
+        if before is not None:
+            commits = commits.filter(F.col("version") < before)
+        row = commits.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+        return (row["version"], row["path"]) if row else (None, None)

@@ -3,10 +3,13 @@
 Every job reads the audit log as a file stream with its declared schema, in
 arrival (file) order, and handles each micro-batch in ``foreachBatch``:
 
-* State lives in versioned tables keyed by the batch id. Batch ``b`` reads the
-  newest version committed *before* ``b`` and writes version ``b``. If a batch
+* State lives in versioned tables keyed by the batch id. Batch ``b`` reads
+  only versions committed *before* ``b`` and writes version ``b``. If a batch
   is replayed after a failure it recomputes exactly the same version, so
   restarts from the checkpoint neither lose nor double-count events.
+* The interactions table is log-structured: each batch appends a delta of its
+  own strongest rows and a compacted base is written every ``COMPACT_EVERY``
+  batches, so a micro-batch never rewrites the whole table.
 * The strongest signal per (user, title) is an all-time maximum, so there is
   no watermark: a late event is merged like any other and can still win.
 
@@ -33,6 +36,8 @@ from ..sources.tables import CatalogTables, table_path
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "15 minutes"
+# Deltas are folded into a new base every this many micro-batches (4 hours at the default trigger).
+COMPACT_EVERY = 16
 
 PAIR_SCHEMA = StructType([StructField("userId", StringType()), StructField("itemid", StringType())])
 POPULARITY_SCHEMA = StructType([StructField("itemid", StringType()), StructField("users", LongType())])
@@ -78,34 +83,55 @@ def _catalog_items(tables: CatalogTables | None) -> DataFrame | None:
 
 
 class InteractionsRefresher:
-    """Merge each batch's ratings into the stored interactions snapshot."""
+    """The interactions table kept as a compacted base plus per-batch deltas.
+
+    A batch appends only its own strongest rows (a delta keyed by the batch
+    id), so its write is proportional to the batch, not to the table. The
+    current table is the strongest row per pair over the newest base and the
+    deltas after it; every ``compact_every`` batches that state is written as a
+    new base. The maximum is idempotent, so replaying a batch rewrites the same
+    delta and the same base.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, catalog: CatalogTables | None = None):
+    def __init__(self, spark: SparkSession, root: str, catalog: CatalogTables | None = None,
+                 compact_every: int = COMPACT_EVERY):
         self.spark = spark
-        self.snapshot = VersionedTable(spark, f"{root}/interactions")
+        self.base = VersionedTable(spark, f"{root}/interactions")
+        self.deltas = VersionedTable(spark, f"{root}/interaction_deltas")
         self.items = _catalog_items(catalog)
+        self.compact_every = max(1, compact_every)
+
+    def state(self, before: str | None = None) -> DataFrame:
+        """Strongest row per pair over the base and the deltas committed before ``before``."""
+        base_version, base_path = self.base.latest_commit(before)
+        parts = self.deltas.read_all(INTERACTIONS, before=before, after=base_version)
+        if base_path is not None:
+            parts = self.spark.read.schema(INTERACTIONS).parquet(base_path).unionByName(parts)
+        return strongest_per_pair(parts.select(*INTERACTION_COLUMNS))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         version = batch_version(batch_id)
-        previous = self.snapshot.read_or_empty(INTERACTIONS, before=version)
         fresh = prepare_interactions(batch)
         if self.items is not None:
             fresh = fresh.join(self.items, "itemid", "left_semi")
-        merged = strongest_per_pair(previous.select(*INTERACTION_COLUMNS).unionByName(fresh))
-        self.snapshot.write(merged, version=version)
-        return self.snapshot.read(INTERACTIONS)
+        self.deltas.write(fresh, version=version)
+        through = batch_version(batch_id + 1)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.base.write(self.state(before=through), version=version)
+        return self.state(before=through)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch, batch_id)
 
     def current(self) -> DataFrame:
-        return self.snapshot.read_or_empty(INTERACTIONS)
+        return self.state()
 
 
 def refresh_interactions_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,
-                                max_files_per_trigger: int | None = None, trigger: str = DEFAULT_TRIGGER) -> DataFrame:
-    """Keep the interactions table current; returns the latest snapshot."""
-    refresher = InteractionsRefresher(spark, root)
+                                max_files_per_trigger: int | None = None, trigger: str = DEFAULT_TRIGGER,
+                                compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Keep the interactions table current; returns the latest state."""
+    refresher = InteractionsRefresher(spark, root, compact_every=compact_every)
     run_stream(read_audit_stream(spark, source, max_files_per_trigger), refresher, f"{root}/checkpoint",
                available_now, trigger)
     return refresher.current()
@@ -191,10 +217,13 @@ class UserFeatureUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        before = self.refresher.snapshot.read_or_empty(INTERACTIONS, before=version)
+        before = self.refresher.state(before=version)
         after = self.refresher.merge(batch, batch_id)
-        old = before.select("userId", "itemid", F.col("rating").cast("double").alias("old"))
-        changes = after.select("userId", "itemid", F.col("rating").cast("double").alias("new")) \
+        keys = self.refresher.deltas.read_version(version, INTERACTIONS).select("userId", "itemid").distinct()
+        old = before.join(keys, ["userId", "itemid"], "left_semi") \
+            .select("userId", "itemid", F.col("rating").cast("double").alias("old"))
+        changes = after.join(keys, ["userId", "itemid"], "left_semi") \
+            .select("userId", "itemid", F.col("rating").cast("double").alias("new")) \
             .join(old, ["userId", "itemid"], "left") \
             .filter(F.col("old").isNull() | (F.col("old") != F.col("new")))
         delta = changes.groupBy("userId").agg(

@@ -73,22 +73,25 @@ def test_interaction_stream_equals_batch_and_restarts(spark, sf001):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
     root = _scratch(spark) + "/stream"
     source = streams.stream_source(spark, os.path.dirname(folder))
-    streams.refresh_interactions_stream(spark, source, root, max_files_per_trigger=1)
+    streams.refresh_interactions_stream(spark, source, root, max_files_per_trigger=1, compact_every=2)
     # More files arrive, including a replay of the first; the restart resumes from the checkpoint.
     for i in range(2, 4):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
     pq.write_table(table.slice(0, step), os.path.join(folder, "part-004.parquet"))
-    got = streams.refresh_interactions_stream(spark, source, root, max_files_per_trigger=2)
+    got = streams.refresh_interactions_stream(spark, source, root, max_files_per_trigger=1, compact_every=2)
     _same(got, prepare_interactions(read_audit_logs(spark, sf001)))
 
 
-def test_replaying_a_batch_is_a_no_op(spark, sf001):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_replaying_a_batch_is_a_no_op(spark, sf001, compact_every):
     log = read_audit_logs(spark, sf001)
-    root = _scratch(spark)
-    refresher = streams.InteractionsRefresher(spark, root)
-    refresher(log, 0)
-    refresher(log, 1)
-    refresher(log, 1)
+    first = log.filter(F.col("updatedAt") < F.lit("2026-03-01"))
+    second = log.filter(F.col("updatedAt") >= F.lit("2026-03-01"))
+    refresher = streams.InteractionsRefresher(spark, _scratch(spark), compact_every=compact_every)
+    refresher(first, 0)
+    refresher(second, 1)
+    refresher(second, 1)
+    refresher(log, 2)
     _same(refresher.current(), prepare_interactions(log))
 
 
