@@ -147,3 +147,12 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf001):
     twice = merge_interactions(once, late)
     _same(once, twice)
     _same(once, prepare_interactions(log))
+
+
+def test_catalog_refresh_without_changes_keeps_table(spark, sf001):
+    from datetime import datetime
+    from cinerank.sources.incremental import refresh_catalog
+    tables = read_catalog_tables(spark, sf001)
+    stored = flatten_catalog(tables)
+    # A time after every update: nothing is touched, so nothing is replaced.
+    _same(refresh_catalog(stored, tables, datetime(2100, 1, 1)), stored)
