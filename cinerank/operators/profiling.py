@@ -119,7 +119,9 @@ def activity_histogram(interactions: DataFrame, bins: int = HISTOGRAM_BINS) -> D
                            .cast("int"))).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).cast("bigint").alias("users"))
     span = F.col("hi") - F.col("lo")
-    all_bins = stats.select("lo", "hi", "mean_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    # An empty input has null bounds and yields no bins at all.
+    all_bins = stats.filter(F.col("lo").isNotNull()) \
+        .select("lo", "hi", "mean_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     low = F.when(span == 0, F.col("lo") - F.lit(0.5) + F.col("bin") / F.lit(float(bins))) \
         .otherwise(F.col("lo") + F.col("bin") * span / F.lit(float(bins)))
     high = F.when(span == 0, F.col("lo") - F.lit(0.5) + (F.col("bin") + 1) / F.lit(float(bins))) \

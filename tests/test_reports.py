@@ -112,3 +112,18 @@ def test_split_fails_without_training_rows(spark, sf0001):
     split = splits.with_split(p.merged_interactions, 400)
     with pytest.raises(ValueError):
         splits.check_split(split)
+
+
+def test_reports_on_empty_input(spark):
+    empty = spark.createDataFrame([], "userId string, itemid string, rating int, action string, "
+                                      "resourceType string, createdAt timestamp_ntz")
+    catalog = spark.createDataFrame([], "itemid string, title string, genres string, director string, "
+                                        "cast string, keywords string, description string, type string")
+    assert prof.activity_histogram(empty).count() == 0
+    assert prof.approx_activity_quantiles(empty).count() == 0
+    assert prof.matrix_sparsity(empty).first().sparsity_pct is None
+    assert all(r.missing_pct is None for r in prof.catalog_missingness(catalog).collect())
+    quality = prof.interaction_quality(empty).first()
+    assert (quality.n_interactions, quality.n_users, quality.null_item_ids) == (0, 0, 0)
+    report = {r.metric: r.value for r in prof.data_quality_report(empty, catalog).collect()}
+    assert report["missing_pct_title"] == 0.0 and report["n_interactions"] == 0.0
