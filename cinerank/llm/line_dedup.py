@@ -85,6 +85,7 @@ def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SI
         .select("set", place.alias("place"), "shared", line_tokens("words", common).alias("tokens")) \
         .select("set", "place", "tokens", F.explode("shared").alias("token")) \
         .withColumn("at", F.array_position("tokens", F.col("token")))
+    full = stored(full)
     a, b = full.alias("a"), full.alias("b")
     size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
     need = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
