@@ -76,6 +76,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, base_dir: str) -> str:
     """The folder for tables, models and stream state derived from one input folder."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
-    name = os.path.basename(os.path.abspath(base_dir).rstrip("/")) or "data"
+    # A URI is the same from every working directory; only a plain path is made absolute.
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
+    name = os.path.basename(place) or "data"
     return f"{shared_root(spark)}/cinerank/{name}-{digest}"

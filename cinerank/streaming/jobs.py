@@ -58,7 +58,8 @@ def stream_source(spark: SparkSession, base_dir: str, name: str = "audit_logs")
 
 
 def read_audit_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(AUDIT_LOGS).option("latestFirst", "false")
+    # By default Spark skips files a week older than the newest one, which would lose late copies.
+    reader = spark.readStream.schema(AUDIT_LOGS).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
