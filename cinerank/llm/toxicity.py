@@ -30,6 +30,7 @@ MOST_VOTERS = 400
 LABELLED_ROWS = 40_000  # of the labelled texts, as many at most shape the voters
 TRAINING_ROWS = 50_000  # of all texts, about as many at most train the classifier
 ROUNDS = 8
+PATTERNS_PER_TASK = 20_000
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -109,11 +110,15 @@ def fit_label_model(patterns: DataFrame, n_voters: int, prior: float, rounds: in
                 toxic = model.posterior(cast) * texts
                 joint += (cast * toxic[:, None]).T @ cast
                 single += np.stack([np.append(toxic @ cast, toxic.sum()), np.append(texts @ cast, texts.sum())])
-            yield pd.DataFrame({"total": [np.concatenate([joint.ravel(), single.ravel()])]})
-
-        places = patterns.mapInPandas(sums, "total array<double>").select(F.posexplode("total"))
-        total = np.array([r[1] for r in places.groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()])
-        if not len(total):
+            total = np.concatenate([joint.ravel(), single.ravel()])
+            (used,) = total.nonzero()  # few voters meet in the texts of one task
+            yield pd.DataFrame({"place": used, "value": total[used]})
+
+        parts = patterns.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value"))
+        total = np.zeros(n_voters ** 2 + 2 * (n_voters + 1))
+        for place, value in parts.collect():
+            total[place] = value
+        if not total.any():
             break
         joint = total[:n_voters ** 2].reshape(n_voters, n_voters)
         (*toxic_votes, toxic), (*all_votes, texts) = total[n_voters ** 2:].reshape(2, -1)
@@ -164,8 +169,9 @@ def score_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     cast = stored(rows.select("key", votes(F.col("text"), voters).alias("votes")))
     patterns = stored(cast.groupBy("votes").agg(F.count("*").alias("texts")))
-    model = fit_label_model(patterns, len(voters), prior)
     n_patterns = patterns.count()
+    # Each task of the label model returns sums of a fixed size, so small tasks would only add to them.
+    model = fit_label_model(patterns.coalesce(1 + n_patterns // PATTERNS_PER_TASK), len(voters), prior)
     share = min(1.0, TRAINING_ROWS / max(1, n_patterns))
     sample = patterns.filter(F.pmod(F.xxhash64("votes"), F.lit(1 << 20)) < int(share * (1 << 20))).toPandas()
     matrix = vote_matrix(sample["votes"], len(voters))
