@@ -71,17 +71,19 @@ def conversations(messages: DataFrame) -> DataFrame:
     linked = stored(reply_parents(messages).dropDuplicates(["thread", "sent", "id"]))
     node = F.struct("sent", "id")
     # Each round doubles the way that a message has come towards its first one.
-    paths = stored(linked.filter("parent is not null")
-                   .select("thread", node.alias("node"), F.col("parent").alias("top"), F.lit(1).alias("steps")))
-    while True:
-        up = paths.toDF("up_thread", "up_node", "up_top", "up_steps")
-        paths = stored(paths.join(up, F.col("thread").eqNullSafe(F.col("up_thread")) & (F.col("top") == F.col("up_node")),
-                                  "left"))
-        moved = not paths.filter("up_top is not null").isEmpty()
-        paths = paths.select("thread", "node", F.coalesce("up_top", "top").alias("top"),
-                             (F.col("steps") + F.coalesce("up_steps", F.lit(0))).alias("steps"))
-        if not moved:
-            break
+    # Messages that have arrived take no part in later rounds, but others follow them.
+    going = stored(linked.filter("parent is not null").select(
+        "thread", node.alias("node"), F.col("parent").alias("top"), F.lit(1).alias("steps"), F.lit(False).alias("there")))
+    arrived = going.limit(0)
+    while not going.isEmpty():
+        up = arrived.union(going).toDF("up_thread", "up_node", "up_top", "up_steps", "up_there")
+        moved = stored(going.join(up, F.col("thread").eqNullSafe(F.col("up_thread")) & (F.col("top") == F.col("up_node")),
+                                  "left").select(
+            "thread", "node", F.coalesce("up_top", "top").alias("top"),
+            (F.col("steps") + F.coalesce("up_steps", F.lit(0))).alias("steps"),
+            F.coalesce("up_there", F.lit(True)).alias("there")))
+        arrived, going = arrived.union(moved.filter("there")), moved.filter("not there")
+    paths = arrived.drop("there")
     paths = paths.withColumnRenamed("thread", "path_thread")
     return linked.join(paths, linked["thread"].eqNullSafe(paths["path_thread"]) & (node == F.col("node")), "left") \
         .select("thread", F.coalesce("top.id", "id").alias("conversation_id"),
