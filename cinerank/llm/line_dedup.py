@@ -17,7 +17,7 @@ from cinerank.llm.text import fresh_name, read_table, small_or_shuffled, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 # A bucket is common if it holds this many times its share of all tokens. That
 # leaves at most BUCKETS / COMMON common ones, however large the corpus.
 COMMON = 16
@@ -78,15 +78,24 @@ def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SI
                     .filter("a <> b").select("token"))
     linked = stored(tokens.join(small_or_shuffled(shared, BROADCAST_ROWS), "token")
                     .groupBy("set").agg(F.min(place).alias("first"), F.collect_set("token").alias("shared")))
-    wanted = linked.select("set", "shared", F.col("first.key").alias("first_key"), F.col("first.line").alias("first_line"))
-    wanted = small_or_shuffled(wanted, BROADCAST_ROWS)
+    # A line asks only where its token has an earlier line, and answers only where it has a later one.
+    uses = linked.select("set", "first", F.explode("shared").alias("token"))
+    ends = uses.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    roles = uses.join(ends, "token").groupBy("set", "first").agg(
+        F.collect_list(F.when(F.col("first") > F.col("low"), F.col("token"))).alias("asks"),
+        F.collect_list(F.when(F.col("first") < F.col("high"), F.col("token"))).alias("answers"))
+    wanted = small_or_shuffled(stored(roles.select(
+        "set", "asks", "answers", F.col("first.key").alias("first_key"), F.col("first.line").alias("first_line"))),
+        BROADCAST_ROWS)
     firsts = lines.join(wanted, F.col("key").eqNullSafe(F.col("first_key")) & (F.col("line") == F.col("first_line")))
-    full = with_words(firsts) \
-        .select("set", place.alias("place"), "shared", line_tokens("words", common).alias("tokens")) \
-        .select("set", "place", "tokens", F.explode("shared").alias("token")) \
-        .withColumn("at", F.array_position("tokens", F.col("token")))
-    full = stored(full)
-    a, b = full.alias("a"), full.alias("b")
+    full = stored(with_words(firsts).select("set", place.alias("place"), "asks", "answers",
+                                            line_tokens("words", common).alias("tokens")))
+
+    def side(tokens: str) -> DataFrame:
+        return full.select("set", "place", "tokens", F.explode(tokens).alias("token")) \
+            .withColumn("at", F.array_position("tokens", F.col("token")))
+
+    a, b = side("asks").alias("a"), side("answers").alias("b")
     size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
     need = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
     near = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
