@@ -2,10 +2,11 @@
 
 A line's tokens are its five-word shingles. Two lines match if their token sets
 have a Jaccard similarity of at least 0.8. The join is exact: with the tokens
-of every line in one order, rare ones first, two such lines must share a token
+of every line in one order, common ones last, two such lines must share a token
 within a short prefix. Few lines do; only those are compared in full. A line
-needs no more than one earlier match, so the last step is a semi join, which
-stops at the first and never lists the pairs of a large group.
+needs no more than one earlier match. Most find it in the first line that has
+most of their prefix; the others take part in a semi join, which stops at the
+first match and never lists the pairs of a large group.
 """
 
 from __future__ import annotations
@@ -21,89 +22,145 @@ BUCKETS = 1 << 18
 # A bucket is common if it holds this many times its share of all tokens. That
 # leaves at most BUCKETS / COMMON common ones, however large the corpus.
 COMMON = 16
-HASH_BITS = 61
+# A token holds the upper bits of its first word's hash above those of the whole
+# shingle, so the hashes of the words alone tell which tokens come first.
+WORD_BITS = 20
+SHINGLE_BITS = 41
+# Added to common tokens, it puts them after all others.
+LATE = 1 << (WORD_BITS + SHINGLE_BITS)
 BROADCAST_ROWS = 2_000_000
 
 
-def line_tokens(words: str, common: list[int]) -> Column:
-    """The distinct shingle hashes of a line, rare ones first; none if it is too short.
-
-    ``words`` has to name a column: an expression would be computed anew for every shingle.
-    """
-    words = F.col(words)
+def word_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Every line with the hashes of its ``words``: key, line, words."""
+    lines = docs.select(F.col(f"`{key}`").alias("key"),
+                        F.posexplode(F.split(F.lower(F.col(f"`{text}`")), "\n")).alias("line", "line_text"))
+    # Splitting at a plain space is several times faster than by pattern.
+    spaced = F.replace(F.replace("line_text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    words = F.array_remove(F.split(spaced, " "), "")
+    return lines.select("key", "line", F.transform(words, lambda word: F.hash(word)).alias("words"))
 
-    def token(start: Column) -> Column:
-        low = F.xxhash64(F.slice(words, start, SHINGLE_WORDS)).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-        if not common:
-            return low
-        return low + F.when(bucket(low).isin(common), F.lit(1 << HASH_BITS)).otherwise(F.lit(0))
 
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.sort_array(F.array_distinct(F.transform(starts, token)))
+def token_at(start: Column) -> Column:
+    """The token of the shingle that starts at a position of ``words``."""
+    words = [F.get("words", start + i) for i in range(SHINGLE_WORDS)]
+    return F.shiftleft(F.shiftright(words[0], 32 - WORD_BITS).cast("long"), SHINGLE_BITS) \
+        + F.xxhash64(*words).bitwiseAND(F.lit((1 << SHINGLE_BITS) - 1))
 
 
 def bucket(token: Column) -> Column:
     return token.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def common_buckets(tokens: DataFrame) -> list[int]:
+def line_tokens(common: list[int] | None = None) -> Column:
+    """The distinct tokens of ``words`` in order; those of the ``common`` buckets come last."""
+    def late(token: Column) -> Column:
+        return token + F.when(bucket(token).isin(common), F.lit(LATE)).otherwise(F.lit(0))
+
+    tokens = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), token_at))
+    return F.sort_array(F.transform(tokens, late) if common else tokens)
+
+
+def common_buckets(lines: DataFrame) -> list[int]:
     """Hash buckets of the tokens that are frequent in the whole corpus."""
+    starts = F.slice("words", 1, F.size("words") - SHINGLE_WORDS + 1)
+    tokens = lines.select("words", F.posexplode(starts).alias("start", "word")).select(token_at(F.col("start")).alias("token"))
     counts = stored(tokens.groupBy(bucket(F.col("token")).alias("bucket")).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     return sorted(r["bucket"] for r in counts.filter(F.col("count") > max(COMMON, COMMON * total / BUCKETS)).collect())
 
 
-def with_words(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by its ``words``. Splitting at a plain space is several times faster than by pattern."""
-    spaced = F.replace(F.replace("line_text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return lines.withColumn("words", F.array_remove(F.split(spaced, " "), "")).drop("line_text")
+def prefix_length(size: Column, similarity: float) -> Column:
+    return size - F.ceil(size * similarity - 1e-9).cast("int") + 1
+
+
+def with_prefix(lines: DataFrame, common: list[int], similarity: float) -> DataFrame:
+    """Replace ``words`` by a ``prefix`` of the ordered tokens that every match has to meet.
+
+    Only the tokens with the lowest first words are built. That is enough
+    unless some of them repeat or are common; such lines order all their tokens.
+    """
+    n = F.size("words") - SHINGLE_WORDS + 1
+    last = F.element_at(F.sort_array(F.slice("words", 1, n)), prefix_length(n, similarity)) \
+        .bitwiseOR(F.lit((1 << (32 - WORD_BITS)) - 1))
+    # Inside a one-element array the bound is computed once, not for every word.
+    low = F.get(F.transform(F.array(last), lambda bound: F.filter(
+        F.sequence(F.lit(0), n - 1), lambda i: F.get("words", i) <= bound)), F.lit(0))
+    built = lines.withColumn("low", F.array_distinct(F.transform(low, token_at)))
+    enough = F.size("low") >= prefix_length(n, similarity)
+    if common:
+        enough = enough & ~F.exists("low", lambda token: bucket(token).isin(common))
+    ordered = built.withColumn("tokens", F.when(enough, F.sort_array("low")).otherwise(line_tokens(common))) \
+        .withColumn("size", F.when(enough, n).otherwise(F.size("tokens")))
+    return ordered.withColumn("prefix", F.slice("tokens", 1, prefix_length(F.col("size"), similarity))) \
+        .drop("words", "low", "tokens", "size")
+
+
+def alike(similarity: float) -> Column:
+    """Whether the tokens of a later line ``a`` and an earlier line ``b`` match; lengths are compared first."""
+    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
+    return (F.col("b.place") < F.col("a.place")) \
+        & (size_b >= size_a * similarity - 1e-9) & (size_a >= size_b * similarity - 1e-9) \
+        & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= needed(size_a, size_b, similarity))
+
+
+def needed(size_a: Column, size_b: Column, similarity: float) -> Column:
+    return (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
+
+
+def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The classes of ``linked`` (set, first, shared) whose first line matches an earlier line nearly."""
+    small = small_or_shuffled(linked.select("set", "first"), BROADCAST_ROWS)
+    place = F.struct("key", "line")
+    full = stored(lines.join(small, "set").filter(place.eqNullSafe(F.col("first")))
+                  .select("set", place.alias("place"), line_tokens().alias("tokens")))
+    # Most of a match's tokens are in another linked line. Lines that share no more than a passage end here.
+    every = full.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    held = stored(every.groupBy("token").count().filter("count > 1").select("token"))
+    covered = small_or_shuffled(stored(
+        every.join(small_or_shuffled(held, BROADCAST_ROWS), "token").groupBy("set", "size").count()
+        .filter(F.col("count") >= F.col("size") * similarity - 1e-9).select("set")), BROADCAST_ROWS)
+    full, linked = full.join(covered, "set"), linked.join(covered, "set")
+    uses = linked.select("set", "first", F.explode("shared").alias("token"))
+    ends = uses.groupBy("token").agg(F.min(F.struct("first", "set")).alias("low"))
+    uses = stored(uses.join(ends, "token"))
+
+    likely = uses.filter("low.set <> set").groupBy("set").agg(F.mode("low.set").alias("other"))
+    settled = stored(full.join(likely, "set").alias("a")
+                     .join(full.alias("b"), (F.col("a.other") == F.col("b.set")) & alike(similarity))
+                     .select("a.set").distinct())
+
+    asks = stored(uses.filter("first > low.first").join(settled, "set", "left_anti").select("set", "first", "token"))
+    asked = asks.groupBy("token").agg(F.max("first").alias("high"))
+    answers = uses.join(asked, "token").filter("first < high").select("set", "token")
+
+    def side(roles: DataFrame) -> DataFrame:
+        unmarked = F.when(F.col("token") >= LATE // 2, F.col("token") - LATE).otherwise(F.col("token"))
+        return full.join(roles.select("set", "token"), "set").withColumn("at", F.array_position("tokens", unmarked))
+
+    a, b = side(asks).alias("a"), side(answers).alias("b")
+    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
+    within = F.least(size_a - F.col("a.at"), size_b - F.col("b.at")) + F.least("a.at", "b.at") \
+        >= needed(size_a, size_b, similarity)
+    found = a.join(b, (F.col("a.token") == F.col("b.token")) & within & alike(similarity), "left_semi")
+    # Spark cannot carry what it knows of a checkpointed column through a union, so the column gets a new identity.
+    return settled.select(F.col("set").alias("set")).union(found.select("set")).distinct()
 
 
 def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to remove: key, and the positions ``removed`` from 0."""
-    lines = docs.select(F.col(f"`{key}`").alias("key"),
-                        F.posexplode(F.split(F.lower(F.col(f"`{text}`")), "\n")).alias("line", "line_text"))
-    common = common_buckets(with_words(lines).select(F.explode(line_tokens("words", [])).alias("token")))
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-    index = stored(with_words(lines).select("key", "line", line_tokens("words", common).alias("tokens"))
-                   .select("key", "line", F.xxhash64("tokens").alias("set"), prefix.alias("prefix"))) \
-        .filter(F.size("prefix") > 0)
-
-    # Lines with equal sets are one class, known by its first line.
+    lines = stored(word_hashes(docs, key, text)).filter(F.size("words") >= SHINGLE_WORDS) \
+        .withColumn("set", F.xxhash64("words"))
+    index = stored(with_prefix(lines, common_buckets(lines), similarity))
+
+    # Lines with equal words are one class, known by its first line.
     place = F.struct("key", "line")
     tokens = index.select("set", "key", "line", F.explode("prefix").alias("token"))
     shared = stored(tokens.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b"))
                     .filter("a <> b").select("token"))
     linked = stored(tokens.join(small_or_shuffled(shared, BROADCAST_ROWS), "token")
-                    .groupBy("set").agg(F.min(place).alias("first"), F.collect_set("token").alias("shared")))
-    # A line asks only where its token has an earlier line, and answers only where it has a later one.
-    uses = linked.select("set", "first", F.explode("shared").alias("token"))
-    ends = uses.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    roles = uses.join(ends, "token").groupBy("set", "first").agg(
-        F.collect_list(F.when(F.col("first") > F.col("low"), F.col("token"))).alias("asks"),
-        F.collect_list(F.when(F.col("first") < F.col("high"), F.col("token"))).alias("answers"))
-    wanted = small_or_shuffled(stored(roles.select(
-        "set", "asks", "answers", F.col("first.key").alias("first_key"), F.col("first.line").alias("first_line"))),
-        BROADCAST_ROWS)
-    firsts = lines.join(wanted, F.col("key").eqNullSafe(F.col("first_key")) & (F.col("line") == F.col("first_line")))
-    full = stored(with_words(firsts).select("set", place.alias("place"), "asks", "answers",
-                                            line_tokens("words", common).alias("tokens")))
-
-    def side(tokens: str) -> DataFrame:
-        return full.select("set", "place", "tokens", F.explode(tokens).alias("token")) \
-            .withColumn("at", F.array_position("tokens", F.col("token")))
-
-    a, b = side("asks").alias("a"), side("answers").alias("b")
-    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
-    need = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
-    near = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
-                  & (size_b >= size_a * similarity - 1e-9) & (size_a >= size_b * similarity - 1e-9)
-                  & (F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
-                     + F.least(F.col("a.at"), F.col("b.at")) >= need)
-                  & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= need), "left_semi") \
-        .select("set").distinct().withColumn("near", F.lit(True))
+                    .groupBy("set").agg(F.collect_set("token").alias("shared"), F.min(place).alias("first")))
+    near = near_matches(linked, lines, similarity).withColumn("near", F.lit(True))
 
     repeated = index.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")) \
         .join(near, "set", "left").filter("n > 1 or near")
