@@ -20,6 +20,7 @@ from ..operators.candidates import first_unseen, popular_unseen_titles, populari
     route_users
 from ..operators.catalog import flatten_catalog, item_genre_links
 from ..operators.evaluation import DEFAULT_K, area_under_roc, ranking_metrics
+from ..operators.funnel import followed_shares, session_funnel
 from ..operators.interactions import prepare_interactions, rated_signals, rejected_signals
 from ..operators.ranker import feature_importance, score_pairs
 from ..operators.sampling import negative_samples, training_pairs
@@ -149,6 +150,13 @@ def action_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.action_breakdown(load_prepared(spark, base_dir).merged_interactions)
 
 
+def session_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which signals of a session a play followed; logs the share per signal."""
+    funnel = session_funnel(read_audit_logs(spark, base_dir))
+    log.info("share of sessions with a later play: %s", followed_shares(funnel).first().asDict())
+    return funnel
+
+
 def top_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.top_users(load_prepared(spark, base_dir).merged_interactions)
 
