@@ -29,10 +29,11 @@ def deduplicate_events(audit_logs: DataFrame) -> DataFrame:
 def ingest_audit_logs(spark: SparkSession, audit_logs: DataFrame, table_path: str) -> DataFrame:
     """Store the de-duplicated log as a new version partitioned by ``event_date``.
 
-    Rows are clustered by date within each task before the write, so each
-    task opens one file per date it holds instead of one per row group.
+    Rows are gathered by date before the write, so a date has few files; a
+    date with very many rows is split over several tasks. An empty log gives
+    an empty table.
     """
     table = VersionedTable(spark, table_path)
-    events = deduplicate_events(audit_logs).sortWithinPartitions("event_date")
-    table.write(events, partition_by=["event_date"])
-    return table.read().select(*LOG_COLUMNS)
+    events = deduplicate_events(audit_logs)
+    table.write(events.hint("rebalance", "event_date"), partition_by=["event_date"])
+    return table.read(events.schema).select(*LOG_COLUMNS)

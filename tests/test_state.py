@@ -32,6 +32,7 @@ def test_ingest_deduplicates_and_reruns(spark, sf001):
     where = _scratch(spark) + "/log"
     first = ingest_audit_logs(spark, log, where)
     assert first.count() == log.select("id").distinct().count()
+    assert ingest_audit_logs(spark, log.limit(0), where + "_empty").count() == 0
     again = ingest_audit_logs(spark, log.unionByName(log), where)
     assert again.count() == first.count()
     assert set(os.listdir(VersionedTable(spark, where).latest_path())) >= {"_SUCCESS"}
