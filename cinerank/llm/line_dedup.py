@@ -7,6 +7,9 @@ within a short prefix. Few lines do; only those are compared in full. A line
 needs no more than one earlier match. Most find it in the first line that has
 most of their prefix; the others take part in a semi join, which stops at the
 first match and never lists the pairs of a large group.
+
+A line of one to four words has its whole word sequence as its only token, so it
+matches exact repeats alone. These are found by the hash of the line.
 """
 
 from __future__ import annotations
@@ -32,13 +35,14 @@ BROADCAST_ROWS = 2_000_000
 
 
 def word_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line with the hashes of its ``words``: key, line, words."""
+    """Every line with the hashes of its ``words`` and of their whole sequence: key, line, words, set."""
     lines = docs.select(F.col(f"`{key}`").alias("key"),
                         F.posexplode(F.split(F.lower(F.col(f"`{text}`")), "\n")).alias("line", "line_text"))
     # Splitting at a plain space is several times faster than by pattern.
     spaced = F.replace(F.replace("line_text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     words = F.array_remove(F.split(spaced, " "), "")
-    return lines.select("key", "line", F.transform(words, lambda word: F.hash(word)).alias("words"))
+    return lines.select("key", "line", words.alias("words")) \
+        .select("key", "line", F.transform("words", lambda word: F.hash(word)).alias("words"), F.xxhash64("words").alias("set"))
 
 
 def token_at(start: Column) -> Column:
@@ -149,9 +153,11 @@ def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> Data
 
 def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to remove: key, and the positions ``removed`` from 0."""
-    lines = stored(word_hashes(docs, key, text)).filter(F.size("words") >= SHINGLE_WORDS) \
-        .withColumn("set", F.xxhash64("words"))
-    index = stored(with_prefix(lines, common_buckets(lines), similarity))
+    every = stored(word_hashes(docs, key, text))
+    lines = every.filter(F.size("words") >= SHINGLE_WORDS)
+    short = every.filter(F.size("words").between(1, SHINGLE_WORDS - 1)) \
+        .select(*[F.col(c).alias(c) for c in ("key", "line", "set")], F.array().cast("array<bigint>").alias("prefix"))
+    index = stored(with_prefix(lines, common_buckets(lines), similarity).unionByName(short))
 
     # Lines with equal words are one class, known by its first line.
     place = F.struct("key", "line")
@@ -173,7 +179,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that match an earlier line, by key and position.
 
-    Lines under five words are too short to tell and stay, as do null texts.
+    Lines under five words go if they repeat an earlier line exactly. Lines
+    without words and null texts stay.
     A document of which no word is left goes. Rows with equal keys count as one
     document and lose the same lines; a null key comes before all others.
     """

@@ -118,7 +118,7 @@ def test_line_dedup_is_exact(docs):
     for d, text in docs.select("doc_id", "text").orderBy("doc_id").collect():
         for at, line in enumerate((text or "").lower().split("\n")):
             words = line.split()
-            tokens = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            tokens = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
             if any(len(tokens & t) >= 0.8 * len(tokens | t) for t in lines if tokens):
                 removed.setdefault(d, set()).add(at)
             lines.append(tokens)
@@ -127,6 +127,12 @@ def test_line_dedup_is_exact(docs):
     assert line_dedup.remove_repeated_lines(docs).columns == docs.columns
 
 
+def test_copies_with_short_lines_go_completely(spark):
+    text = "A Title\nthis line has more than five words\n\nThe end"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "a  title\nThe end of it")], "doc_id int, text string")
+    assert {tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()} == {(1, text), (3, "The end of it")}
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [(i, "a", "x", 10) for i in range(50)] + [(i, "a", "y", 10) for i in range(5)] + [(i, "b", "z", 10) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id int, d string, s string, n int")
