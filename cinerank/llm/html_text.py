@@ -22,10 +22,14 @@ from cinerank.llm.text import read_table
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                  r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 SPACE = re.compile(r"[ \t\n\f\r]+")
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+HIDING = re.compile(r"hidden|none", re.I)
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
+# What can stand in a head. Anything else ends it, as authors may omit its end tag.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "datalist", "object"}
 # Blocks with an empty line before and after, and blocks on lines of their own.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
@@ -39,6 +43,14 @@ BOUNDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 CELLS = {"td", "th"}
 
 
+def hides_content(attributes: str) -> bool:
+    """Whether a start tag's attributes hide the element; words inside other attributes' values don't."""
+    if not HIDING.search(attributes):
+        return False
+    return any(name.lower() == "hidden" or name.lower() == "style" and HIDING_STYLE.search(double or single or bare)
+               for name, double, single, bare in ATTRIBUTE.findall(attributes))
+
+
 class Element:
     """An open block: its running text, and its finished blocks as (lines, stands apart)."""
 
@@ -134,7 +146,12 @@ class Page:
             nested = tag in ("ul", "ol") and parent.tag == "li"
             parent.blocks.append((lines, tag in APART and not nested))
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD and self.in_head():
+            self.close_one()
         if tag in BLOCKS and self.count["p"]:
             self.end("p")
         ends = {t for t in ENDS.get(tag, ()) if self.count[t]}
@@ -152,7 +169,7 @@ class Page:
         elif tag == "hr":
             block.end_text()
         elif tag not in VOID:
-            hides = tag in UNSEEN or bool(attributes and HIDING.search(attributes))
+            hides = tag in UNSEEN or hides_content(attributes)
             self.hidden += hides
             self.open.append((tag, hides))
             self.count[tag] += 1
@@ -170,6 +187,8 @@ class Page:
                 self.close_one()
 
     def add(self, text: str) -> None:
+        if text and self.in_head() and unescape(text).strip(" \t\n\f\r"):
+            self.close_one()
         if text and not self.hidden:
             block = self.blocks[-1]
             block.text.append(unescape(text).replace("\v", " "))

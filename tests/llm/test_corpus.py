@@ -164,6 +164,19 @@ def test_page_text():
     assert html_text.page_text("<div>" * 30_000 + "deep") == "deep"
 
 
+def test_page_text_after_an_open_head():
+    for rest in ("<p>Hello", "Hello", "<meta name=a><style>p {}</style>\n<b>Hello</b>", "</p>&#32;Hello", "<body>Hello"):
+        assert html_text.page_text("<head><title>T</title>" + rest) == "Hello"
+    assert html_text.page_text("<head> <template><p>no</p></template><script>no</script> </head>") == ""
+
+
+def test_only_attributes_hide_text():
+    shown = ['title="Ten hidden gems"', 'class="nav hidden wide"', "data-hidden", "title='style=\"display:none\"'",
+             'data-style="display:none"', 'alt=hidden']
+    gone = ["hidden", "HIDDEN=''", 'class="a"hidden', 'id=a hidden', "style='color:red; display : none'", "style=visibility:hidden"]
+    assert [html_text.page_text(f"<div {a}>x</div>") for a in shown + gone] == ["x"] * len(shown) + [""] * len(gone)
+
+
 def test_url_filters(spark):
     entries = spark.createDataFrame([("bad.org", "spam", True, "2024-01-05"), ("bad.org", "spam", False, "2024-01-09"),
                                      ("x.good.org", "ads", True, "2024-01-01"), (None, "ads", True, "2024-01-01")],
