@@ -195,3 +195,15 @@ def test_quotes_give_reply_order(spark):
     found = quote_threads.conversations(spark.createDataFrame(rows, "thread string, id int, sent int, role string, text string"))
     assert {tuple(r)[1:4] + (r["text"],) for r in found.collect()} == {
         (1, 0, 1, "Hello there"), (1, 1, 2, "Hi"), (1, 2, 3, "Yes"), (1, 1, 4, "Other"), (5, 0, 5, ""), (6, 0, 6, "new")}
+
+
+def test_cut_and_interleaved_quotes_find_their_message(spark):
+    """The mails are made up."""
+    rows = [(1, "First point\n\nSecond point\n\nThird point"), (2, "Other news"), (3, "> Other news\nAgreed"),
+            (4, "> First point\n>\n> Second point\nAgreed"),  # two of three paragraphs
+            (5, "> ... point\nWhat?\n> Third point\nFine"),  # the first quote is cut
+            (6, "> Agreed\n>> Other news\nGood"),  # two mails say so; the deeper quote tells which
+            (7, "> Agreed\nThanks"), (8, "> Agr...\n>> Second point\nBye")]
+    mails = spark.createDataFrame([("t", i, i, "a", text) for i, text in rows], "thread string, id int, sent int, role string, text string")
+    parents = {r["id"]: r["parent"] and r["parent"]["id"] for r in quote_threads.reply_parents(mails).collect()}
+    assert parents == {1: None, 2: None, 3: 2, 4: 1, 5: 1, 6: 3, 7: 4, 8: 4}
