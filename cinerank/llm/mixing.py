@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.text import fresh_name, read_table, stored
+from cinerank.llm.token_counts import default_tokenizer, token_count
 
 EPOCHS = 4
 SEED = 7
@@ -35,11 +36,6 @@ def text_domain(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(" | ")), "table").otherwise("prose")
 
 
-def text_tokens(text: Column) -> Column:
-    """Tokens of a text estimated at one for four bytes, at least one; null has none."""
-    return F.when(text.isNull(), 0).otherwise(F.greatest(F.lit(1), F.ceil(F.octet_length(text) / 4))).cast("long")
-
-
 def share_budget(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
     """Split each parent's ``budget`` among its children by ``weight``, within their ``capacity``.
 
@@ -123,14 +119,21 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], tokens: Column
         .select(*[f"`{c}`" for c in docs.columns], *names, epoch, n_tokens)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """The production mix of documents by domain, language and source."""
-    text = F.col("text")
-    return mix_to_weights(docs, {"domain": text_domain(text), "lang": F.col("lang"), "source": F.col("source")},
-                          text_tokens(text))
+def mix_documents(docs: DataFrame, columns: Sequence[str] | None = None, tokenizer_path: str | None = None) -> DataFrame:
+    """The production mix of documents by domain, language and source, in tokens of the tokenizer.
+
+    ``columns`` are those of ``docs`` to keep, by default all.
+    """
+    text, kept = F.col("text"), list(columns or docs.columns)
+    domain, tokens = fresh_name(docs, "text_domain"), fresh_name(docs, "text_tokens")
+    # Counting tokens is dear and the mix reads them several times.
+    counted = stored(docs.select(*[f"`{c}`" for c in kept], text_domain(text).alias(domain),
+                                 token_count(text, tokenizer_path or default_tokenizer()).alias(tokens)))
+    return mix_to_weights(counted, {"domain": F.col(domain), "lang": F.col("lang"), "source": F.col("source")},
+                          F.col(tokens)).drop(domain, tokens)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the training mix uses, once for each epoch."""
-    return mix_documents(read_table(spark, base_dir, "documents")) \
+    return mix_documents(read_table(spark, base_dir, "documents"), ["doc_id", "lang", "source"]) \
         .select("doc_id", F.col("mix_domain").alias("domain"), "lang", "source", "epoch", "n_tokens")

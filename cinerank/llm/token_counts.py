@@ -27,6 +27,10 @@ MOST_WORDS = 500_000
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def load_encoder(path: str) -> Callable[[list[str]], list[int]]:
     """A function from texts to token counts for a ``tokenizers`` JSON file."""
     # One task has one core; the library would start a thread for each core of the machine.
@@ -134,7 +138,7 @@ def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_path: st
 
     Null and empty texts have zero of both. Repeated rows are counted one by one.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path or default_tokenizer()
     docs = read_table(spark, base_dir, "documents")
     return docs.select(
         "doc_id",

@@ -143,6 +143,14 @@ def test_mixing_shares_shortages_among_siblings_first(spark):
     assert mixing.mix_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_mix_counts_real_tokens(spark, docs):
+    encode = token_counts.load_encoder(token_counts.default_tokenizer())
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns + ["mix_domain", "mix_lang", "mix_source", "epoch", "n_tokens"]
+    rows = mixed.select("text", "n_tokens").collect()
+    assert rows and [r["n_tokens"] for r in rows] == encode([r["text"] for r in rows])
+
+
 def test_toxicity_learns_words_from_labels(spark):
     """The insults are invented, so only the labels can tell them."""
     rng = random.Random(2)
