@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -163,6 +164,22 @@ def test_toxicity_learns_words_from_labels(spark):
     assert toxicity.score_texts(docs.limit(0), labels).count() == 0
 
 
+def test_every_telling_term_votes(spark):
+    """The words are invented."""
+    rows = [(f"bad{i}" if toxic else f"fine{i}", toxic) for i in range(500) for toxic in [1] * 20 + [0] * 20]
+    voters = toxicity.choose_voters(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {f"bad{i}".encode() for i in range(500)} <= set(voters)
+
+
+def test_joint_votes_equal_a_matrix_product(monkeypatch):
+    monkeypatch.setattr(toxicity, "PAIRS_AT_ONCE", 7)
+    rng = np.random.default_rng(4)
+    matrix, weights = rng.random((30, 9)) < 0.3, rng.random(30)
+    cast = toxicity.Votes.of(pd.Series([np.flatnonzero(row) for row in matrix]))
+    sums = toxicity.joint_votes(cast, weights, 9).reindex(range(81), fill_value=0).to_numpy().reshape(9, 9)
+    assert np.allclose(sums, (matrix * weights[:, None]).T @ matrix)
+
+
 def test_page_text():
     page = ("<title>no</title><h1>A &amp; B</h1><p>one<br>two<p>three <b>bold</b><span hidden>no</span><ul><li>a<li>b"
             "<ol><li>c<li>d</ol></ul><table><tr><th>k<th>v<tr><td>long<td>2</table>end<script>'</p>'</script> 1 < 2")
