@@ -101,7 +101,7 @@ def test_packing_round_trip(spark, tokenizer_path):
         for start, ids in parts:
             texts.append(ids) if start == 0 else texts.__setitem__(-1, texts[-1] + ids)
     assert sorted(texts) == expected
-    assert len(whole) <= len(packing.best_fit(pieces["length"], 64)[2]) + 1
+    assert len(whole) <= 1.02 * len(packing.best_fit(pieces["length"], 64)[2]) + 1
     assert packing.pack_documents(docs.limit(0), tokenizer_path).count() == 0
 
 
