@@ -2,39 +2,33 @@
 
 Each training user u with n_u training rows gets exactly
 min(ratio * n_u, |unseen(u)|) distinct unseen catalog items, drawn uniformly
-without replacement from a seeded digest, so the same input gives the same
+without replacement and seeded by the user, so the same input gives the same
 draws however it is partitioned.
 
-Two paths keep the cost linear in the training rows:
-
-* Draw path: a user needing at most half the catalog (need + seen <= N / 2)
-  makes 3 * need + 32 digest draws of catalog positions. Seen items and repeats
-  are rejected and the first ``need`` survivors in draw order are kept: a
-  uniform sample without replacement. Acceptance is at least one half, so a
-  shortfall is vanishingly rare.
-* Exact path: users needing most of the catalog, or short after drawing, rank
-  every unseen item by the digest and keep the first ``need``. Their cost is at
-  most about twice what they take.
+Catalog items are numbered. A user's row holds the sorted positions of their
+seen titles, at most as many as the catalog has. A draw is a rank among the
+unseen titles; a binary search in the seen positions turns it into a title. No
+draw is ever rejected, and heavy and light users take the same path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import md5_uint32
 from ..functions.ranking import global_rank
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
 NEGATIVES_PER_POSITIVE = 4
 SAMPLING_SEED = 42
-
-
-def _digest60(*parts: Column) -> Column:
-    """First 15 hex digits of md5(parts joined by '|') as a non-negative long."""
-    text = F.concat_ws("|", *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+# Rows that a task gathers before it passes them on.
+OUTPUT_ROWS = 100_000
 
 
 def catalog_positions(catalog: DataFrame) -> DataFrame:
@@ -42,6 +36,48 @@ def catalog_positions(catalog: DataFrame) -> DataFrame:
     return global_rank(catalog.select("itemid").distinct(), [F.col("itemid").asc()], rank_col="idx", start=0)
 
 
+def unseen_positions(seen: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The positions of the titles with these ranks among the unseen; ``seen`` is sorted."""
+    # The j-th seen title has seen[j] - j unseen ones before it.
+    return ranks + np.searchsorted(seen - np.arange(len(seen)), ranks, side="right")
+
+
+def distinct_draws(rng: np.random.Generator, rows: int, below: int, size: int) -> np.ndarray:
+    """``rows`` independent draws of ``size`` different numbers under ``below``, or of all if there are fewer."""
+    drawn = np.empty((rows, 0), np.int64)
+    for taken in range(min(size, below)):
+        number = rng.integers(0, below - taken, rows)
+        for earlier in np.sort(drawn, axis=1).T:
+            number += number >= earlier
+        drawn = np.column_stack([drawn, number])
+    return drawn
+
+
+def seen_positions(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per user with the positions of their titles in the numbered catalog ``items``: userId, seen."""
+    return seen.select("userId", "itemid").distinct().join(items, "itemid") \
+        .groupBy("userId").agg(F.collect_list("idx").alias("seen"))
+
+
+def map_users(users: DataFrame, draw: Callable[[np.random.Generator, np.ndarray, object], pd.DataFrame],
+              schema: str, seed: int) -> DataFrame:
+    """Apply ``draw`` to each row of ``users`` with a generator seeded by its ``userId`` and its sorted ``seen`` positions."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, rows = [], 0
+        for user in (user for batch in batches for user in batch.itertuples(index=False)):
+            digest = int.from_bytes(hashlib.md5(str(user.userId).encode()).digest()[:8], "big")
+            positions = np.sort(np.array([] if user.seen is None else user.seen, np.int64))
+            found.append(draw(np.random.default_rng([seed, digest]), positions, user))
+            rows += len(found[-1])
+            if rows >= OUTPUT_ROWS:
+                yield pd.concat(found)
+                found, rows = [], 0
+        if found:
+            yield pd.concat(found)
+
+    return users.mapInPandas(run, schema)
+
+
 def negative_samples(train: DataFrame, catalog: DataFrame, seed: int = SAMPLING_SEED,
                      ratio: int = NEGATIVES_PER_POSITIVE, seen: DataFrame | None = None) -> DataFrame:
     """(userId, itemid, label=0) negatives for every user of ``train``.
@@ -50,50 +86,17 @@ def negative_samples(train: DataFrame, catalog: DataFrame, seed: int = SAMPLING_
     count as seen when the user has them in ``seen`` (default: ``train``).
     """
     items = catalog_positions(catalog)
-    n_items = items.agg(F.count(F.lit(1)).alias("_n_items"))
-    pairs = (train if seen is None else seen).select("userId", "itemid").distinct() \
-        .join(train.select("userId").distinct(), "userId", "left_semi")
-    per_user = train.groupBy("userId").agg(F.count(F.lit(1)).alias("_n_u"))
-    seen_in_catalog = pairs.join(items.select("itemid"), "itemid", "left_semi") \
-        .groupBy("userId").agg(F.count(F.lit(1)).alias("_seen"))
-    users = (
-        per_user.join(seen_in_catalog, "userId", "left").fillna(0, subset=["_seen"])
-        .join(F.broadcast(n_items), how="inner", on=F.lit(True))
-        .withColumn("_need", F.least(F.col("_n_u") * ratio, F.col("_n_items") - F.col("_seen")))
-        .filter(F.col("_need") > 0)
-    )
-    seed_col = F.lit(str(seed))
-
-    # Draw path.
-    drawers = users.filter((F.col("_need") + F.col("_seen")) * 2 <= F.col("_n_items"))
-    draws = drawers.select(
-        "userId", "_need", "_n_items",
-        F.explode(F.sequence(F.lit(0), (F.col("_need") * 3 + 31).cast("int"))).alias("_draw"))
-    draws = draws.withColumn("idx", F.pmod(_digest60(seed_col, F.col("userId"), F.col("_draw")),
-                                           F.col("_n_items")))
-    drawn = draws.join(items, "idx").join(pairs, ["userId", "itemid"], "left_anti")
-    first_draw = drawn.groupBy("userId", "itemid").agg(F.min("_draw").alias("_draw"), F.first("_need").alias("_need"))
-    w_user = Window.partitionBy("userId")
-    ordered = (
-        first_draw.withColumn("_pos", F.row_number().over(w_user.orderBy("_draw")))
-        .withColumn("_got", F.count(F.lit(1)).over(w_user))
-    )
-    complete = ordered.filter(F.col("_got") >= F.col("_need"))
-    from_draws = complete.filter(F.col("_pos") <= F.col("_need")).select("userId", "itemid")
-    short = ordered.filter(F.col("_got") < F.col("_need")).select("userId").distinct()
-    missing = drawers.join(ordered.select("userId").distinct(), "userId", "left_anti").select("userId")
-
-    # Exact path.
-    exact_users = users.filter((F.col("_need") + F.col("_seen")) * 2 > F.col("_n_items")).select("userId") \
-        .unionByName(short).unionByName(missing).join(users, "userId")
-    every = exact_users.select(
-        "userId", "_need", F.explode(F.sequence(F.lit(0), (F.col("_n_items") - 1).cast("int"))).alias("idx"))
-    unseen = every.join(items, "idx").join(pairs, ["userId", "itemid"], "left_anti") \
-        .withColumn("_key", md5_uint32(seed_col, F.col("userId"), F.col("itemid")))
-    from_exact = unseen.withColumn("_pos", F.row_number().over(w_user.orderBy("_key", "itemid"))) \
-        .filter(F.col("_pos") <= F.col("_need")).select("userId", "itemid")
-
-    return from_draws.unionByName(from_exact).withColumn("label", F.lit(0))
+    n_items = items.count()
+    users = train.groupBy("userId").agg(F.count(F.lit(1)).alias("rows")) \
+        .join(seen_positions(train if seen is None else seen, items), "userId", "left")
+
+    def draw(rng: np.random.Generator, positions: np.ndarray, user) -> pd.DataFrame:
+        unseen = n_items - len(positions)
+        ranks = rng.choice(unseen, min(ratio * user.rows, unseen), replace=False) if unseen else np.empty(0, np.int64)
+        return pd.DataFrame({"userId": user.userId, "idx": unseen_positions(positions, ranks).astype(np.int32)})
+
+    return map_users(users, draw, "userId string, idx int", seed).join(items, "idx") \
+        .select("userId", "itemid", F.lit(0).alias("label"))
 
 
 def training_pairs(train: DataFrame, negatives: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from ..operators.catalog import flatten_catalog, item_genre_links
 from ..operators.evaluation import DEFAULT_K, area_under_roc, ranking_metrics
 from ..operators.funnel import followed_shares, session_funnel
 from ..operators.interactions import prepare_interactions, rated_signals, rejected_signals
+from ..operators.point_in_time import point_in_time_training_set, rating_changes
 from ..operators.ranker import feature_importance, score_pairs
 from ..operators.sampling import negative_samples, training_pairs
 from ..operators.similarity import similar_items, similar_items_approx
@@ -314,6 +315,12 @@ def training_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.training_features(p, ts, _stored_training_pairs(spark, base_dir, p, ts))
 
 
+def point_in_time_training_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training pairs with features as of just before each interaction; the rating changes are stored."""
+    changes = _write_and_read(spark, base_dir, "rating_changes", rating_changes(rated_signals(read_audit_logs(spark, base_dir))))
+    return point_in_time_training_set(changes, flatten_catalog(read_catalog_tables(spark, base_dir)))
+
+
 # --- SVD -----------------------------------------------------------------------------------
 
 def _fit_training_svd(spark: SparkSession, p: Prepared):
