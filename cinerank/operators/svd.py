@@ -62,6 +62,7 @@ CANDIDATE_SCHEMA = StructType([
     StructField("rank", IntegerType()),
     StructField("itemid", StringType()),
     StructField("predicted_rating", DoubleType()),
+    StructField("k", IntegerType()),
 ])
 
 
@@ -212,6 +213,16 @@ def svd_candidates(spark: SparkSession, model: SvdModel, seen: DataFrame, n: int
     Score = clip(P, 1, 5) rounded to 6 places; ties go to the smaller item id.
     ``seen`` holds (userId, itemid) pairs excluded from the pool.
     """
+    return candidates_by_rank(spark, model, seen, [model.v.shape[1]], n, max_broadcast_bytes).drop("k")
+
+
+def candidates_by_rank(spark: SparkSession, model: SvdModel, seen: DataFrame, ranks: list[int], n: int = CANDIDATES_PER_USER,
+                       max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """The candidates that each number of leading factors in ``ranks`` gives, told apart by ``k``.
+
+    The leading factors of a truncated SVD are those of every smaller one, so
+    all ranks are scored in one pass, each by adding factors to the one before.
+    """
     n_items = len(model.item_ids)
     positions = spark.createDataFrame(
         [(str(model.item_ids[i]), i) for i in range(n_items)], "itemid string, idx int") \
@@ -229,52 +240,58 @@ def svd_candidates(spark: SparkSession, model: SvdModel, seen: DataFrame, n: int
     for start in range(0, max(n_items, 1), chunk):
         stop = min(n_items, start + chunk)
         bc = spark.sparkContext.broadcast((start, model.item_ids[start:stop], model.v[start:stop]))
-        parts.append(users.mapInPandas(_candidate_fn(bc, n), CANDIDATE_SCHEMA))
+        parts.append(users.mapInPandas(_candidate_fn(bc, n, sorted(set(ranks))), CANDIDATE_SCHEMA))
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
     if len(parts) == 1:
         return scored
-    top = top_n_per_key(scored, ["userId"], [F.col("predicted_rating").desc(), F.col("itemid").asc()], n,
+    top = top_n_per_key(scored, ["userId", "k"], [F.col("predicted_rating").desc(), F.col("itemid").asc()], n,
                         rank_col="_r")
-    return top.select("userId", F.col("_r").cast("int").alias("rank"), "itemid", "predicted_rating")
+    return top.select("userId", F.col("_r").cast("int").alias("rank"), "itemid", "predicted_rating", "k")
 
 
-def _candidate_fn(bc, n: int):
+def _candidate_fn(bc, n: int, ranks: list[int]):
     def score(batches):
         start, ids, v = bc.value
-        n_chunk = len(ids)
         for pdf in batches:
-            out_user, out_rank, out_item, out_score = [], [], [], []
+            users, lengths, orders, values, factors = [], [], [], [], []
             for lo in range(0, len(pdf), SCORE_USER_BLOCK):
                 block = pdf.iloc[lo:lo + SCORE_USER_BLOCK]
-                k = v.shape[1]
-                z = np.array([list(f) if f is not None else [0.0] * k for f in block["factors"]],
-                             dtype=np.float64).reshape(len(block), k)
-                means = block["user_mean"].to_numpy(dtype=np.float64)
-                scores = means[:, None] + (z @ v.T if k else 0.0)
-                scores = np.round(np.clip(scores, RATING_MIN, RATING_MAX), 6)
-                scores = np.broadcast_to(scores, (len(block), n_chunk)).copy()
-                for row, (user, seen) in enumerate(zip(block["userId"], block["seen"])):
-                    vals = scores[row]
-                    if seen is not None and len(seen):
-                        local = np.asarray(seen, dtype=np.int64) - start
-                        local = local[(local >= 0) & (local < n_chunk)]
-                        vals[local] = -np.inf
-                    valid = np.nonzero(np.isfinite(vals))[0]
-                    if len(valid) > n:
-                        threshold = np.partition(vals[valid], len(valid) - n)[len(valid) - n]
-                        valid = valid[vals[valid] >= threshold]
-                    order = valid[np.lexsort((valid, -vals[valid]))][:n]
-                    out_user.extend([user] * len(order))
-                    out_rank.extend(range(1, len(order) + 1))
-                    out_item.extend(ids[order].tolist())
-                    out_score.extend(vals[order].tolist())
-            yield pd.DataFrame({"userId": out_user, "rank": np.asarray(out_rank, dtype=np.int32),
-                                "itemid": out_item, "predicted_rating": np.asarray(out_score, dtype=np.float64)})
+                z = np.array([[] if f is None else list(f) for f in block["factors"]], dtype=np.float64).reshape(len(block), v.shape[1])
+                scores = np.repeat(block["user_mean"].to_numpy(dtype=np.float64)[:, None], len(ids), axis=1)
+                seen = [np.array([] if s is None else s, dtype=np.int64) - start for s in block["seen"]]
+                used = 0
+                for k in ranks:
+                    scores += z[:, used:k] @ v[:, used:k].T
+                    used = k
+                    clipped = np.round(np.clip(scores, RATING_MIN, RATING_MAX), 6)
+                    for user, vals, known in zip(block["userId"], clipped, seen):
+                        vals[known[(known >= 0) & (known < len(ids))]] = -np.inf
+                        order = _first_best(vals, n)
+                        users.append(user)
+                        factors.append(k)
+                        lengths.append(len(order))
+                        orders.append(order)
+                        values.append(vals[order])
+            if users:
+                yield pd.DataFrame({
+                    "userId": np.repeat(np.array(users, dtype=object), lengths),
+                    "rank": np.concatenate([np.arange(1, length + 1, dtype=np.int32) for length in lengths]),
+                    "itemid": ids[np.concatenate(orders)], "predicted_rating": np.concatenate(values),
+                    "k": np.repeat(np.array(factors, dtype=np.int32), lengths)})
     return score
 
 
+def _first_best(vals: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the ``n`` largest finite values, the smaller position first among equals."""
+    valid = np.nonzero(np.isfinite(vals))[0]
+    if len(valid) > n:
+        threshold = np.partition(vals[valid], len(valid) - n)[len(valid) - n]
+        valid = valid[vals[valid] >= threshold]
+    return valid[np.lexsort((valid, -vals[valid]))][:n]
+
+
 def evaluate_predictions(scored: DataFrame) -> DataFrame:
     """RMSE, MAE and count of clipped predictions; +inf errors when nothing is scored."""
     clipped = F.least(F.greatest(F.col("predicted"), F.lit(RATING_MIN)), F.lit(RATING_MAX))

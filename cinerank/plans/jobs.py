@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import profiling as prof
+from ..operators.alike import more_like_this, title_attributes
 from ..operators.candidates import first_unseen, popular_unseen_titles, popularity_candidates, popularity_model, \
     route_users
 from ..operators.catalog import flatten_catalog, item_genre_links
 from ..operators.evaluation import DEFAULT_K, area_under_roc, ranking_metrics
+from ..operators.explained import because_you_watched
 from ..operators.funnel import followed_shares, session_funnel
 from ..operators.interactions import prepare_interactions, rated_signals, rejected_signals
 from ..operators.point_in_time import point_in_time_training_set, rating_changes
 from ..operators.ranker import feature_importance, score_pairs
+from ..operators.retention import weekly_retention
 from ..operators.sampling import negative_samples, training_pairs
 from ..operators.similarity import similar_items, similar_items_approx
 from ..operators.splits import random_holdout
 from ..operators.svd import centered_ratings, evaluate_predictions, fit_svd, predict_pairs, svd_candidates
+from ..operators.title_sets import closed_title_sets, title_pair_rules
+from ..operators.tuning import tune_svd_factors
 from ..session import workspace
 from ..sources.artifacts import ModelStore, new_run_id
 from ..sources.incremental import upsert_catalog, upsert_interactions
@@ -224,6 +229,29 @@ def eda_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def title_pair_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return title_pair_rules(load_prepared(spark, base_dir).merged_interactions)
+
+
+def more_like_this_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each catalog title the closest others by genres, keywords, cast and directors."""
+    tables = read_catalog_tables(spark, base_dir)
+    return more_like_this(title_attributes(tables), flatten_catalog(tables).count())
+
+
+def because_you_watched_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = load_prepared(spark, base_dir)
+    return because_you_watched(p.merged_interactions, p.merged_catalog, similar_items(spark, p.merged_interactions))
+
+
+def weekly_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_retention(rated_signals(read_audit_logs(spark, base_dir)))
+
+
+def closed_title_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return closed_title_sets(load_prepared(spark, base_dir).merged_interactions)
+
+
 # --- features, splits, candidates --------------------------------------------------------------
 
 def user_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,6 +362,13 @@ def svd_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.factor_table()
 
 
+def tune_svd_factors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of the SVD candidates for the held-out week at several numbers of factors."""
+    p = load_prepared(spark, base_dir)
+    ts = training.make_split(p, 7)
+    return tune_svd_factors(spark, ts.train, ts.validation, p.merged_catalog)
+
+
 def svd_candidates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     p = load_prepared(spark, base_dir)
     _, model = _fit_training_svd(spark, p)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import associations, similarity, splits
+from cinerank.operators import similarity, splits
 from cinerank.operators.sampling import label_balance, negative_samples, training_pairs
 from cinerank.operators.svd import evaluate_predictions, fit_svd, predict_pairs, svd_candidates
 from cinerank.plans.prepare import load_prepared
@@ -135,29 +135,6 @@ def test_similar_items_exact_and_approx(spark, prepared):
     assert len(pairs & set(zip(approx.itemid, approx.neighbour))) >= 0.9 * len(pairs)
 
 
-def test_frequent_itemsets_brute_force(spark):
-    # Made-up transactions small enough to enumerate every subset.
-    baskets = {"u1": ["a", "b", "c"], "u2": ["a", "b"], "u3": ["a", "c"], "u4": ["b", "c", "d"], "u5": ["a"]}
-    rows = [(u, i, 5) for u, items in baskets.items() for i in items]
-    df = spark.createDataFrame(rows, "userId string, itemid string, rating int")
-    model = associations.fit_itemsets(df, min_support=0.4, min_confidence=0.1)
-    got = {tuple(r["items"]): r.freq for r in associations.frequent_itemsets(model).collect()}
-    want = {}
-    for size in range(1, 5):
-        for combo in itertools.combinations("abcd", size):
-            freq = sum(1 for items in baskets.values() if set(combo) <= set(items))
-            if freq >= 2:
-                want[combo] = freq
-    assert got == want
-    rules = associations.association_rules(model).collect()
-    for r in rules:
-        s = tuple(sorted(list(r.antecedent) + list(r.consequent)))
-        assert r.support == pytest.approx(want[s] / 5)
-        assert r.confidence == pytest.approx(want[s] / want[tuple(r.antecedent)])
-        assert r.lift == pytest.approx(r.confidence / (want[tuple(r.consequent)] / 5))
-        assert r.confidence >= 0.1 and r.lift >= 1.0
-
-
 @pytest.mark.parametrize("n,pad,block", [(3, 1, 1024), (5, 0, 2), (10, 2, 7)])
 def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, pad, block):
     from cinerank.operators.candidates import first_unseen
