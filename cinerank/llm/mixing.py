@@ -15,8 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinerank.llm.rank_tokens import default_ranks, ranked_token_count
 from cinerank.llm.text import fresh_name, read_table, stored
-from cinerank.llm.token_counts import default_tokenizer, token_count
 
 EPOCHS = 4
 SEED = 7
@@ -83,54 +83,60 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], tokens: Column
     null value is a branch of its own. Without ``total_tokens`` the mix is as
     large as the input. Texts without tokens are in no mix. The text that
     crosses a leaf's budget is still taken, so each leaf exceeds its budget by
-    less than one text. Rows with equal keys keep their place by their hash.
+    less than one text. Rows that are equal in key and tokens, null keys
+    included, follow one another in the order of the seed.
     """
     names = [fresh_name(docs, f"mix_{n}") for n in levels]
-    n_tokens, epoch, place, slot = (fresh_name(docs, n) for n in ("n_tokens", "epoch", "mix_place", "mix_slot"))
-    rows = docs.select("*", *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())],
-                       tokens.cast("long").alias(n_tokens)).filter(F.col(n_tokens) > 0)
-    # The seeded place of a row depends on its key and text length only.
-    rows = rows.withColumn(place, F.xxhash64(F.lit(seed), F.col(f"`{key}`").cast("string"), n_tokens)) \
-        .withColumn(slot, F.pmod(place, F.lit(SLICES)).cast("int"))
-    slices = stored(rows.groupBy(*names, slot).agg(F.sum(n_tokens).alias("tokens")))
-    leaves = slices.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, weights, None if total_tokens is None else F.lit(total_tokens), epochs)
-    order = Window.partitionBy(*names).orderBy(slot)
+    # The columns of docs travel in one struct, so theirs and the mix's cannot clash.
+    keys = [f"level_{i}" for i in range(len(names))]
+    tokenised = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                            *[F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in zip(keys, levels.values())],
+                            tokens.cast("long").alias("n_tokens")).filter("n_tokens > 0")
+    # Counting tokens is dear, and only stored rows have a number that stays the same.
+    rows = stored(tokenised).withColumn("row", F.monotonically_increasing_id())
+    place = F.xxhash64(F.lit(seed), F.col("doc")[key].cast("string"), "n_tokens")
+    rows = rows.withColumn("place", F.struct(place.alias("hash"), "row")) \
+        .withColumn("slot", F.pmod("place.hash", F.lit(SLICES)).cast("int"))
+    slices = stored(rows.groupBy(*keys, "slot").agg(F.sum("n_tokens").alias("tokens")))
+    leaves = slices.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
+    budgets = leaf_budgets(leaves, keys, weights, None if total_tokens is None else F.lit(total_tokens), epochs)
+    order = Window.partitionBy(*keys).orderBy("slot")
     # Whole epochs of the leaf, then the tokens wanted of one more.
     plan = slices.withColumn("before", F.sum("tokens").over(order) - F.col("tokens")) \
-        .join(leaves.withColumnRenamed("tokens", "all_tokens"), names).join(budgets, names) \
+        .join(leaves.withColumnRenamed("tokens", "all_tokens"), keys).join(budgets, keys) \
         .withColumn("whole", F.least(F.lit(epochs), F.floor(F.col("budget") / F.col("all_tokens"))).cast("int")) \
         .withColumn("rest", F.when(F.col("whole") < epochs, F.col("budget") - F.col("whole") * F.col("all_tokens"))
                     .otherwise(0) - F.col("before")) \
-        .select(*names, slot, "whole", "rest", (F.col("rest") >= F.col("tokens")).alias("full"))
+        .select(*keys, "slot", "whole", "rest", (F.col("rest") >= F.col("tokens")).alias("full"))
     plan = stored(plan.filter("whole > 0 or rest > 0"))
-    within = Window.partitionBy(*names, slot).orderBy(place, f"`{key}`")
-    edge = rows.join(plan.filter("rest > 0 and not full").select(*names, slot, "rest"), [*names, slot]) \
-        .select(*names, slot, place, key, n_tokens, "rest") \
-        .withColumn("before", F.sum(n_tokens).over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col(n_tokens)) \
-        .filter("before < rest").groupBy(*names, slot).agg(F.max(place).alias("edge"))
+    within = Window.partitionBy(*keys, "slot").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    edge = rows.select(*keys, "slot", "place", "n_tokens") \
+        .join(plan.filter("rest > 0 and not full").select(*keys, "slot", "rest"), [*keys, "slot"]) \
+        .withColumn("before", F.sum("n_tokens").over(within) - F.col("n_tokens")) \
+        .filter("before < rest").groupBy(*keys, "slot").agg(F.max("place").alias("edge"))
     # A row is in the last epoch if its slice is full or it lies before the slice's edge.
-    marks = plan.join(edge, [*names, slot], "left")
     last = F.when(F.col("rest") <= 0, False).when(F.col("full"), True) \
-        .otherwise(F.coalesce(F.col(place) <= F.col("edge"), F.lit(False)))
+        .otherwise(F.coalesce(F.col("place") <= F.col("edge"), F.lit(False)))
     uses = F.col("whole") + last.cast("int")
-    mixed = rows.join(marks, [*names, slot]).withColumn("uses", uses).filter("uses > 0")
-    return mixed.withColumn(epoch, F.explode(F.sequence(F.lit(1), F.col("uses")))) \
-        .select(*[f"`{c}`" for c in docs.columns], *names, epoch, n_tokens)
+    mixed = rows.join(plan.join(edge, [*keys, "slot"], "left"), [*keys, "slot"]).withColumn("uses", uses).filter("uses > 0")
+    return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns], *[F.col(k).alias(n) for k, n in zip(keys, names)],
+        F.col("epoch").alias(fresh_name(docs, "epoch")), F.col("n_tokens").alias(fresh_name(docs, "n_tokens")))
 
 
-def mix_documents(docs: DataFrame, columns: Sequence[str] | None = None, tokenizer_path: str | None = None) -> DataFrame:
-    """The production mix of documents by domain, language and source, in tokens of the tokenizer.
+def mix_documents(docs: DataFrame, columns: Sequence[str] | None = None, ranks_path: str | None = None,
+                  total_tokens: int | None = None) -> DataFrame:
+    """The production mix of documents by domain, language and source, in tokens of the vocabulary.
 
     ``columns`` are those of ``docs`` to keep, by default all.
     """
-    text, kept = F.col("text"), list(columns or docs.columns)
-    domain, tokens = fresh_name(docs, "text_domain"), fresh_name(docs, "text_tokens")
-    # Counting tokens is dear and the mix reads them several times.
-    counted = stored(docs.select(*[f"`{c}`" for c in kept], text_domain(text).alias(domain),
-                                 token_count(text, tokenizer_path or default_tokenizer()).alias(tokens)))
-    return mix_to_weights(counted, {"domain": F.col(domain), "lang": F.col("lang"), "source": F.col("source")},
-                          F.col(tokens)).drop(domain, tokens)
+    text = F.col("text")
+    kept = docs.select(*[f"`{c}`" for c in columns or docs.columns], *[
+        c.alias(fresh_name(docs, n)) for n, c in (("mix_text_domain", text_domain(text)), ("mix_text_tokens", ranked_token_count(
+            text, ranks_path or default_ranks())))])
+    domain, tokens = kept.columns[-2:]
+    return mix_to_weights(kept, {"domain": F.col(domain), "lang": F.col("lang"), "source": F.col("source")},
+                          F.col(tokens), total_tokens=total_tokens).drop(domain, tokens)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontamination, html_text, line_dedup, mixing, quality_rules, quote_threads, simhash, \
-    token_counts, toxicity, url_filters
+from cinerank.llm import decontamination, html_text, line_dedup, mixing, quality_rules, quote_threads, rank_tokens, \
+    simhash, token_counts, toxicity, url_filters
 from cinerank.llm.components import component_roots
 
 DOCS = "doc_id long, text string, lang string, source string, WORDS string"
@@ -152,6 +152,56 @@ def test_mix_counts_real_tokens(spark, docs):
     assert rows and [r["n_tokens"] for r in rows] == encode([r["text"] for r in rows])
 
 
+def test_rank_counts_equal_the_json_file():
+    count, encode = rank_tokens.load_ranks(rank_tokens.default_ranks()), token_counts.load_encoder(token_counts.default_tokenizer())
+    odd = ["", " a", "a  b\n\n", "don't  we'll \t x", "日本 語 " * 50, "a\x1c b \x85c", "x" + " " * 60_000 + "y", "b" * 20_000]
+    assert [count(t) for t in odd] == encode(odd)
+
+
+def test_equal_rows_without_keys_keep_the_budget(spark):
+    """All columns are made up; two have the names of steps of the mix."""
+    docs = spark.createDataFrame([(None, 10, i, "r", "p") for i in [0] * 500], "doc_id int, n int, uses int, rest string, PLACE string")
+    mixed = mixing.mix_to_weights(docs, {"d": F.lit("a")}, F.col("n"), {}, total_tokens=100).collect()
+    assert len(mixed) == 10 and {(r["uses"], r["rest"], r["epoch"]) for r in mixed} == {(0, "r", 1)}
+
+
+def plain_budgets(leaves, weights, budget, epochs, depth=1):
+    """Token budgets of the leaves by repeated sharing: a branch that fills up leaves its rest to the others."""
+    if len(next(iter(leaves))) < depth:
+        return {path: budget for path in leaves}
+    branches = {}
+    for path, tokens in leaves.items():
+        branches.setdefault(path[:depth], {})[path] = tokens
+    room = {b: sum(some.values()) * epochs for b, some in branches.items()}
+    shares, open_branches = {}, set(branches)
+    while open_branches:
+        level = (budget - sum(shares.values())) / sum(weights.get(b, 1.0) for b in open_branches)
+        full = {b for b in open_branches if room[b] <= weights.get(b, 1.0) * level}
+        shares |= {b: room[b] if full else weights.get(b, 1.0) * level for b in full or open_branches}
+        open_branches -= full or open_branches
+    return {path: share for b, some in branches.items()
+            for path, share in plain_budgets(some, weights, shares[b], epochs, depth + 1).items()}
+
+
+def test_mix_equals_plain_budgets(spark):
+    rng = random.Random(6)
+    for total in (300, 4000, 20_000):
+        rows = [(i, rng.choice("ab"), rng.choice("xyz"), rng.choice([1, 5, 60])) for i in range(200)]
+        weights = {("a",): 3.0, ("b", "x"): 5.0, ("a", "z"): 0.5}
+        docs = spark.createDataFrame(rows, "doc_id int, d string, s string, n int")
+        mixed = mixing.mix_to_weights(docs, {"d": F.col("d"), "s": F.col("s")}, F.col("n"), weights, total, epochs=2).collect()
+        leaves = {}
+        for _, d, s, n in rows:
+            leaves[d, s] = leaves.get((d, s), 0) + n
+        for leaf, budget in plain_budgets(leaves, weights, total, 2).items():
+            mine = [(r["epoch"], r["n_tokens"], r["doc_id"]) for r in mixed if (r["d"], r["s"]) == leaf]
+            taken = sum(n for _, n, _ in mine)
+            last = [n for e, n, _ in mine if e == max(m[0] for m in mine)] if mine else [0]
+            assert budget - 1e-6 <= taken < budget + max(last) + 1e-6
+            whole = {i for i, d, s, _ in rows if (d, s) == leaf}
+            assert taken < leaves[leaf] or {i for e, _, i in mine if e == 1} == whole
+
+
 def test_toxicity_learns_words_from_labels(spark):
     """The insults are invented, so only the labels can tell them."""
     rng = random.Random(2)
