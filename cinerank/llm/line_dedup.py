@@ -34,15 +34,20 @@ LATE = 1 << (WORD_BITS + SHINGLE_BITS)
 BROADCAST_ROWS = 2_000_000
 
 
+def place() -> Column:
+    """Where a line stands. Rows with equal keys are told apart by the hash of their text."""
+    return F.struct("key", "doc", "line")
+
+
 def word_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line with the hashes of its ``words`` and of their whole sequence: key, line, words, set."""
-    lines = docs.select(F.col(f"`{key}`").alias("key"),
+    """Every line with the hashes of its ``words`` and of their whole sequence: key, doc, line, words, set."""
+    lines = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("doc"),
                         F.posexplode(F.split(F.lower(F.col(f"`{text}`")), "\n")).alias("line", "line_text"))
     # Splitting at a plain space is several times faster than by pattern.
     spaced = F.replace(F.replace("line_text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     words = F.array_remove(F.split(spaced, " "), "")
-    return lines.select("key", "line", words.alias("words")) \
-        .select("key", "line", F.transform("words", lambda word: F.hash(word)).alias("words"), F.xxhash64("words").alias("set"))
+    return lines.select("key", "doc", "line", words.alias("words")) \
+        .select("key", "doc", "line", F.transform("words", lambda word: F.hash(word)).alias("words"), F.xxhash64("words").alias("set"))
 
 
 def token_at(start: Column) -> Column:
@@ -115,9 +120,8 @@ def needed(size_a: Column, size_b: Column, similarity: float) -> Column:
 def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The classes of ``linked`` (set, first, shared) whose first line matches an earlier line nearly."""
     small = small_or_shuffled(linked.select("set", "first"), BROADCAST_ROWS)
-    place = F.struct("key", "line")
-    full = stored(lines.join(small, "set").filter(place.eqNullSafe(F.col("first")))
-                  .select("set", place.alias("place"), line_tokens().alias("tokens")))
+    full = stored(lines.join(small, "set").filter(place().eqNullSafe(F.col("first")))
+                  .select("set", place().alias("place"), line_tokens().alias("tokens")))
     # Most of a match's tokens are in another linked line. Lines that share no more than a passage end here.
     every = full.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     held = stored(every.groupBy("token").count().filter("count > 1").select("token"))
@@ -152,27 +156,26 @@ def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> Data
 
 
 def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
-    """Lines to remove: key, and the positions ``removed`` from 0."""
+    """Lines to remove: key, the hash ``doc`` of the text, and the positions ``removed`` from 0."""
     every = stored(word_hashes(docs, key, text))
     lines = every.filter(F.size("words") >= SHINGLE_WORDS)
     short = every.filter(F.size("words").between(1, SHINGLE_WORDS - 1)) \
-        .select(*[F.col(c).alias(c) for c in ("key", "line", "set")], F.array().cast("array<bigint>").alias("prefix"))
+        .select(*[F.col(c).alias(c) for c in ("key", "doc", "line", "set")], F.array().cast("array<bigint>").alias("prefix"))
     index = stored(with_prefix(lines, common_buckets(lines), similarity).unionByName(short))
 
     # Lines with equal words are one class, known by its first line.
-    place = F.struct("key", "line")
-    tokens = index.select("set", "key", "line", F.explode("prefix").alias("token"))
+    tokens = index.select("set", "key", "doc", "line", F.explode("prefix").alias("token"))
     shared = stored(tokens.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b"))
                     .filter("a <> b").select("token"))
     linked = stored(tokens.join(small_or_shuffled(shared, BROADCAST_ROWS), "token")
-                    .groupBy("set").agg(F.collect_set("token").alias("shared"), F.min(place).alias("first")))
+                    .groupBy("set").agg(F.collect_set("token").alias("shared"), F.min(place()).alias("first")))
     near = near_matches(linked, lines, similarity).withColumn("near", F.lit(True))
 
-    repeated = index.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")) \
+    repeated = index.groupBy("set").agg(F.min(place()).alias("first"), F.count("*").alias("n")) \
         .join(near, "set", "left").filter("n > 1 or near")
-    return index.select("set", "key", "line").join(repeated, "set") \
-        .filter(F.col("near").isNotNull() | (place != F.col("first"))) \
-        .groupBy("key").agg(F.collect_set("line").alias("removed"))
+    return index.select("set", "key", "doc", "line").join(repeated, "set") \
+        .filter(F.col("near").isNotNull() | ~place().eqNullSafe(F.col("first"))) \
+        .groupBy("key", "doc").agg(F.collect_set("line").alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -181,24 +184,26 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Lines under five words go if they repeat an earlier line exactly. Lines
     without words and null texts stay.
-    A document of which no word is left goes. Rows with equal keys count as one
-    document and lose the same lines; a null key comes before all others.
+    A document of which no word is left goes. A null key comes before all
+    others. Rows that are equal in key and text cannot be told apart and keep
+    or lose the same lines.
     """
     found = earlier_matches(docs, key, text, similarity)
-    names = [fresh_name(docs, "line_key"), fresh_name(docs, "removed")]
-    joined = docs.join(found.toDF(*names), F.col(f"`{key}`").eqNullSafe(F.col(names[0])), "left")
-    removed, raw = F.col(names[1]), F.col(f"`{text}`")
+    names = [fresh_name(docs, n) for n in ("line_key", "line_doc", "removed")]
+    raw = F.col(f"`{text}`")
+    joined = docs.join(found.toDF(*names), F.col(f"`{key}`").eqNullSafe(F.col(names[0])) & (F.xxhash64(raw) == F.col(names[1])), "left")
+    removed = F.col(names[2])
     kept = F.array_join(F.filter(F.split(raw, "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
     return joined.select(*[F.when(removed.isNull(), raw).otherwise(kept).alias(c) if c == text else docs[f"`{c}`"]
-                           for c in docs.columns], removed.isNotNull().alias(names[1])) \
-        .filter(~F.col(names[1]) | F.col(f"`{text}`").rlike(r"\S")).select(*[f"`{c}`" for c in docs.columns])
+                           for c in docs.columns], removed.isNotNull().alias(names[2])) \
+        .filter(~F.col(names[2]) | F.col(f"`{text}`").rlike(r"\S")).select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its number of lines and the positions of those that repeat an earlier line."""
     docs = read_table(spark, base_dir, "documents")
     found = earlier_matches(docs, "doc_id", "text").withColumnRenamed("key", "found_id")
-    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return lines.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return lines.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("doc")), "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
         F.sort_array(F.coalesce("removed", F.array().cast("array<int>"))).alias("removed"))

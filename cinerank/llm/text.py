@@ -14,10 +14,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+# With this setting Spark removes the shuffle files of an action once it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, in the folder all executors share."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once and cut its lineage, in the folder all executors share.
+
+    Nothing reads the shuffles behind it again, so their files don't stay.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(CLEAN_UP, before)
 
 
 def fresh_name(df: DataFrame, base: str) -> str:

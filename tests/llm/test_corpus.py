@@ -134,6 +134,20 @@ def test_copies_with_short_lines_go_completely(spark):
     assert {tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()} == {(1, text), (3, "The end of it")}
 
 
+def test_rows_without_own_keys_lose_only_repeated_lines(spark):
+    """The sentences are made up; each stands once but for the last."""
+    def line(name):
+        return f"the {name} has seven words of text"
+
+    rows = [(1, f"{line('cat')}\n{line('shared')}"), (1, f"{line('dog')}\n{line('cow')}"), (None, f"{line('fox')}\n{line('owl')}"),
+            (None, f"{line('elk')}\n{line('shared')}"), (None, None), (2, f"{line('ant')}\n{line('shared')}")]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    lines = [line for r in kept if r["text"] for line in r["text"].split("\n")]
+    assert sorted(lines) == sorted({line for _, text in rows if text for line in text.split("\n")}) and len(kept) == 6
+    assert (None, f"{line('elk')}\n{line('shared')}") in [tuple(r) for r in kept]
+    assert line_dedup.remove_repeated_lines(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [(i, "a", "x", 10) for i in range(50)] + [(i, "a", "y", 10) for i in range(5)] + [(i, "b", "z", 10) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id int, d string, s string, n int")
