@@ -157,7 +157,8 @@ def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> Data
 
 def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to remove: key, the hash ``doc`` of the text, and the positions ``removed`` from 0."""
-    every = stored(word_hashes(docs, key, text))
+    # The hashes of all words take more room than the texts. They are made again where they are needed.
+    every = word_hashes(docs, key, text)
     lines = every.filter(F.size("words") >= SHINGLE_WORDS)
     short = every.filter(F.size("words").between(1, SHINGLE_WORDS - 1)) \
         .select(*[F.col(c).alias(c) for c in ("key", "doc", "line", "set")], F.array().cast("array<bigint>").alias("prefix"))
