@@ -170,13 +170,13 @@ def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SI
                     .filter("a <> b").select("token"))
     linked = stored(tokens.join(small_or_shuffled(shared, BROADCAST_ROWS), "token")
                     .groupBy("set").agg(F.collect_set("token").alias("shared"), F.min(place()).alias("first")))
-    near = near_matches(linked, lines, similarity).withColumn("near", F.lit(True))
+    near = stored(near_matches(linked, lines, similarity)).withColumn("near", F.lit(True))
 
     repeated = index.groupBy("set").agg(F.min(place()).alias("first"), F.count("*").alias("n")) \
         .join(near, "set", "left").filter("n > 1 or near")
-    return index.select("set", "key", "doc", "line").join(repeated, "set") \
-        .filter(F.col("near").isNotNull() | ~place().eqNullSafe(F.col("first"))) \
-        .groupBy("key", "doc").agg(F.collect_set("line").alias("removed"))
+    return stored(index.select("set", "key", "doc", "line").join(repeated, "set")
+                  .filter(F.col("near").isNotNull() | ~place().eqNullSafe(F.col("first")))
+                  .groupBy("key", "doc").agg(F.collect_set("line").alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -189,7 +189,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     others. Rows that are equal in key and text cannot be told apart and keep
     or lose the same lines.
     """
-    found = earlier_matches(docs, key, text, similarity)
+    found = small_or_shuffled(earlier_matches(docs, key, text, similarity), BROADCAST_ROWS)
     names = [fresh_name(docs, n) for n in ("line_key", "line_doc", "removed")]
     raw = F.col(f"`{text}`")
     joined = docs.join(found.toDF(*names), F.col(f"`{key}`").eqNullSafe(F.col(names[0])) & (F.xxhash64(raw) == F.col(names[1])), "left")
@@ -203,7 +203,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its number of lines and the positions of those that repeat an earlier line."""
     docs = read_table(spark, base_dir, "documents")
-    found = earlier_matches(docs, "doc_id", "text").withColumnRenamed("key", "found_id")
+    found = small_or_shuffled(earlier_matches(docs, "doc_id", "text"), BROADCAST_ROWS).withColumnRenamed("key", "found_id")
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     return lines.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("doc")), "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
