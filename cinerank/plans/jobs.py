@@ -57,7 +57,8 @@ def _store(spark: SparkSession, base_dir: str) -> ModelStore:
 
 
 def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    return f"{workspace(spark, base_dir)}/streams/{name}/{new_run_id()}"
+    """One folder for each input and stream, so that every call resumes where the last one stopped."""
+    return f"{workspace(spark, base_dir)}/streams/{name}"
 
 
 def _write_and_read(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -550,7 +551,7 @@ def similar_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def similar_items_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similar_items_approx(spark, load_prepared(spark, base_dir).merged_interactions)
+    return similar_items_approx(load_prepared(spark, base_dir).merged_interactions)
 
 
 # --- streams ---------------------------------------------------------------------------------

@@ -114,7 +114,7 @@ def test_evaluate_without_test_pairs(spark):
 def test_similar_items_exact_and_approx(spark, prepared):
     mi = prepared.merged_interactions
     exact = similarity.similar_items(spark, mi).toPandas()
-    approx = similarity.similar_items_approx(spark, mi).toPandas()
+    approx = similarity.similar_items_approx(mi).toPandas()
     rows = mi.select("userId", "itemid", "rating").toPandas()
     m = rows.pivot_table(index="itemid", columns="userId", values="rating", fill_value=0)
     x = m.to_numpy(float)
@@ -135,6 +135,21 @@ def test_similar_items_exact_and_approx(spark, prepared):
     assert len(pairs & set(zip(approx.itemid, approx.neighbour))) >= 0.9 * len(pairs)
 
 
+@pytest.mark.parametrize("block_titles", [100, 2048])
+def test_approximate_neighbours_of_a_larger_catalog(spark, sf01, block_titles):
+    """Nine tenths of the true neighbours are found among many times as many titles."""
+    mi = load_prepared(spark, sf01).merged_interactions
+    rows = mi.select("userId", "itemid", "rating").toPandas()
+    m = rows.pivot_table(index="itemid", columns="userId", values="rating", fill_value=0)
+    x = m.to_numpy(float) / np.linalg.norm(m.to_numpy(float), axis=1, keepdims=True)
+    cos = x @ x.T
+    np.fill_diagonal(cos, 0)
+    ids = np.array(m.index)
+    want = {(ids[a], ids[b]) for a in range(len(ids)) for b in np.lexsort((ids, -np.round(cos[a], 6)))[:20] if cos[a, b] > 0}
+    got = {(r.itemid, r.neighbour) for r in similarity.similar_items_approx(mi, block_titles=block_titles).collect()}
+    assert len(ids) > 500 and len(want & got) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("n,pad,block", [(3, 1, 1024), (5, 0, 2), (10, 2, 7)])
 def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, pad, block):
     from cinerank.operators.candidates import first_unseen

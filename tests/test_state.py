@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cinerank.operators.catalog import flatten_catalog
 from cinerank.operators.features import item_trend, user_features
 from cinerank.operators.interactions import prepare_interactions, restrict_to_catalog
+from cinerank.plans.jobs import refresh_interactions_stream_job
+from cinerank.session import workspace
 from cinerank.sources.artifacts import ModelStore, new_run_id
 from cinerank.sources.incremental import upsert_catalog, upsert_interactions
 from cinerank.sources.log_table import ingest_audit_logs
@@ -83,6 +85,21 @@ def test_interaction_stream_equals_batch_and_restarts(spark, sf001):
     _same(got, prepare_interactions(read_audit_logs(spark, sf001)))
 
 
+def test_stream_job_resumes_with_new_files(spark, sf001):
+    """The job takes up only what arrived since its last call, and ends with the batch result."""
+    base = _scratch(spark)
+    folder = os.path.join(base, "audit_logs.parquet")
+    table = pq.read_table(os.path.join(sf001, "audit_logs.parquet"))
+    os.makedirs(folder)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    _same(refresh_interactions_stream_job(spark, base), prepare_interactions(read_audit_logs(spark, base)))
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    _same(refresh_interactions_stream_job(spark, base), prepare_interactions(read_audit_logs(spark, sf001)))
+    batches = os.listdir(os.path.join(workspace(spark, base), "streams", "interactions", "checkpoint", "commits"))
+    assert len([b for b in batches if b.isdigit()]) == 2
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_replaying_a_batch_is_a_no_op(spark, sf001, compact_every):
     log = read_audit_logs(spark, sf001)
