@@ -4,7 +4,7 @@ Every job reads the tables with their declared schemas, writes the tables its
 purpose calls for into the dataset's workspace under the shared folder (see
 ``cinerank.session.workspace``) as new versions, and returns its result as a
 DataFrame. Model-consuming jobs reuse the newest published model run of the
-dataset and train one only when none exists.
+dataset if it was trained on the data as they are now, and else train one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from ..operators.explained import because_you_watched
 from ..operators.funnel import followed_shares, session_funnel
 from ..operators.interactions import prepare_interactions, rated_signals, rejected_signals
 from ..operators.point_in_time import point_in_time_training_set, rating_changes
-from ..operators.ranker import feature_importance, score_pairs
+from ..operators.ranker import feature_importance, fit_ranker, score_pairs
 from ..operators.retention import weekly_retention
 from ..operators.sampling import negative_samples, training_pairs
 from ..operators.similarity import similar_items, similar_items_approx
@@ -399,14 +399,18 @@ def svd_evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- ranker and serving ---------------------------------------------------------------------------
 
-def ensure_models(spark: SparkSession, base_dir: str) -> serving.ServingModels:
-    """The newest published run of this dataset, training and publishing one if none exists."""
-    store = _store(spark, base_dir)
-    models = serving.load_serving_models(spark, store)
-    if models is None:
-        training.train_recommender(spark, load_prepared(spark, base_dir), store=store)
-        models = serving.load_serving_models(spark, store)
-    return models
+def ensure_models(spark: SparkSession, base_dir: str, val_days: int = 7, accept_older: bool = False,
+                  ranker_iterations: int | None = None) -> serving.ServingModels:
+    """The newest published run, if it was trained on the data as they are now and held out ``val_days``.
+
+    Otherwise a new run is trained and published. ``accept_older`` takes the
+    newest run whatever it was trained on, for serving between two trainings.
+    """
+    store, p = _store(spark, base_dir), load_prepared(spark, base_dir)
+    newest = store.latest(training.RANKER_MODEL).first()
+    if newest is None or not (accept_older or training.data_stamp(p, val_days).items() <= (newest["metadata"] or {}).items()):
+        training.train_recommender(spark, p, val_days, store=store, ranker_iterations=ranker_iterations)
+    return serving.load_serving_models(spark, store)
 
 
 def train_recommender_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,10 +440,10 @@ def list_model_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _store(spark, base_dir).list_versions()
 
 
-def ranker_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted ranker's trees: index, weight, node count and depth."""
-    models = ensure_models(spark, base_dir)
-    gbt = models.ranker.stages[-1]
+def ranker_fit_job(spark: SparkSession, base_dir: str, ranker_iterations: int | None = None) -> DataFrame:
+    """Fit the ranker on the training features and list its trees: index, weight, node count and depth."""
+    ranker = fit_ranker(training_features_job(spark, base_dir), ranker_iterations)
+    gbt = ranker.stages[-1]
     rows = [(i, float(w), int(t.numNodes), int(t.depth)) for i, (t, w) in enumerate(zip(gbt.trees, gbt.treeWeights))]
     return spark.createDataFrame(rows, "tree int, weight double, nodes int, depth int")
 

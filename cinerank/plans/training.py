@@ -70,6 +70,12 @@ def training_features(prepared: Prepared, ts: TrainingSplit, pairs: DataFrame) -
     return done.select("userId", "itemid", F.col("label").cast("int"), *feat.FEATURE_COLUMNS)
 
 
+def data_stamp(prepared: Prepared, val_days: int) -> dict[str, str]:
+    """What a run was trained on: rows and latest event of the interactions, and the days held out."""
+    row = prepared.merged_interactions.agg(F.count(F.lit(1)).alias("rows"), F.max("createdAt").alias("latest")).first()
+    return {"rows": str(row["rows"]), "latest_event": str(row["latest"]), "val_days": str(val_days)}
+
+
 @dataclass
 class TrainedModels:
     run_id: str | None
@@ -116,7 +122,7 @@ def train_recommender(spark: SparkSession, prepared: Prepared, val_days: int = 7
             store.save_table(run_id, SVD_ITEM_FACTORS, svd.item_factors, svd_meta),
             store.save_table(run_id, POPULARITY_MODEL, popularity, {"val_days": val_days}),
             store.save_pipeline(run_id, RANKER_MODEL, ranker,
-                                {**{k: str(v) for k, v in RANKER_PARAMS.items()},
+                                {**{k: str(v) for k, v in RANKER_PARAMS.items()}, **data_stamp(prepared, val_days),
                                  **({"maxIter": str(ranker_iterations)} if ranker_iterations else {})}),
         ]
         manifest = store.publish(entries)

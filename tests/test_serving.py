@@ -6,11 +6,14 @@ on the round count) are checked quickly; the production default is 100.
 
 import json
 import math
+import os
+import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.plans import serving, training
+from cinerank.plans import jobs, serving, training
 from cinerank.plans.prepare import load_prepared
 from cinerank.sources.artifacts import ModelStore
 
@@ -19,7 +22,6 @@ ROUNDS = 5
 
 @pytest.fixture(scope="module")
 def setup(spark, sf001):
-    import tempfile
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     store = ModelStore(spark, tempfile.mkdtemp(prefix="models-", dir=root))
     p = load_prepared(spark, sf001).persist()
@@ -115,3 +117,32 @@ def test_feature_importance_sums_to_one(spark, setup):
     values = gbt.featureImportances.toArray()
     assert values.min() >= 0 and abs(values.sum() - 1) < 1e-9
     assert trained.importance.count() == 5
+
+
+def test_runs_are_tied_to_their_data(spark, sf0001):
+    """A grown log or another holdout needs a new run; the same data don't."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    base = tempfile.mkdtemp(prefix="data-", dir=root)
+    for name in os.listdir(sf0001):
+        if name != "audit_logs.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(base, name))
+    log = pq.read_table(os.path.join(sf0001, "audit_logs.parquet"))
+    os.makedirs(os.path.join(base, "audit_logs.parquet"))
+    pq.write_table(log.slice(0, log.num_rows // 2), os.path.join(base, "audit_logs.parquet", "part-0.parquet"))
+
+    def run(**options):
+        return jobs.ensure_models(spark, base, ranker_iterations=1, **options).run_id
+
+    first = run()
+    assert run() == first
+    pq.write_table(log.slice(log.num_rows // 2), os.path.join(base, "audit_logs.parquet", "part-1.parquet"))
+    assert run(accept_older=True) == first
+    grown = run()
+    assert grown != first
+    whole = run(val_days=0)
+    assert whole != grown and run(val_days=0) == whole and run() != whole
+
+
+def test_fitted_ranker_has_a_tree_for_each_round(spark, sf0001):
+    trees = jobs.ranker_fit_job(spark, sf0001, ranker_iterations=3).collect()
+    assert [r["tree"] for r in trees] == [0, 1, 2] and max(r["depth"] for r in trees) <= 7 and trees[0]["nodes"] > 1
