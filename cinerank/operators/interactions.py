@@ -53,11 +53,6 @@ def prepare_interactions(audit_logs: DataFrame, include_negative: bool = False)
     return strongest_per_pair(rated_signals(audit_logs, include_negative))
 
 
-def recent_first(events: DataFrame) -> DataFrame:
-    """Events ordered newest first (a distributed range-partitioned sort)."""
-    return events.orderBy(F.col("createdAt").desc(), F.col("id").asc())
-
-
 def restrict_to_catalog(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Interactions whose item is a catalog item (exact text match)."""
     return interactions.join(catalog.select("itemid"), "itemid", "left_semi").select(*INTERACTION_COLUMNS)

@@ -2,7 +2,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cinerank.operators import similarity, splits
 from cinerank.operators.sampling import label_balance, negative_samples, training_pairs
