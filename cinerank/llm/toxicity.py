@@ -4,7 +4,8 @@ Many weak voters look at a text: each says "toxic" if its word or word
 beginning occurs, and nothing otherwise. A generative label model estimates
 from the votes on all texts how often each voter is right and how far voters
 repeat one another, and gives every text a posterior label. A linear classifier
-learns those posteriors and gives the score.
+learns those posteriors from all words of the texts and gives the score, so it
+also knows words that no voter looks for but that keep company with them.
 
 The voters are a short list of insults and whatever words and word beginnings
 stand out in texts that people marked as toxic.
@@ -12,11 +13,16 @@ stand out in texts that people marked as toxic.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +37,9 @@ TRAINING_ROWS = 50_000  # of all texts, about as many at most train the classifi
 ROUNDS = 8
 PATTERNS_PER_TASK = 20_000
 PAIRS_AT_ONCE = 2_000_000
-ROWS_AT_ONCE = 4_000
+FEATURES = 1 << 18  # hashed words and beginnings
+PENALTY = 1e-4
+STEPS = 30
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -163,27 +171,25 @@ def fit_label_model(patterns: DataFrame, n_voters: int, prior: float, rounds: in
     return model
 
 
-def fit_classifier(cast: Votes, toxic: np.ndarray, texts: np.ndarray, n_voters: int, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression on votes; the last one is the intercept."""
-    w = np.zeros(n_voters + 1)
-    ridge = np.append(np.full(n_voters, penalty), 1e-3)
-    ends = np.cumsum(cast.sizes)
-    for _ in range(25):
-        curve, slope = np.diag(ridge), -ridge * w
-        for low in range(0, len(ends), ROWS_AT_ONCE):
-            rows = slice(low, low + ROWS_AT_ONCE)
-            at = slice(ends[low] - cast.sizes[low], ends[rows][-1])
-            x = np.zeros((len(ends[rows]), n_voters + 1))
-            x[:, -1] = 1
-            x[cast.rows[at] - low, cast.voters[at]] = 1
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve += (x * (texts[rows] * p * (1 - p))[:, None]).T @ x
-            slope += x.T @ (texts[rows] * (toxic[rows] - p))
-        step = np.linalg.solve(curve, slope)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
+def text_features(text: Column) -> Column:
+    """The distinct words of a text and the beginnings of its longer words, which the classifier hashes."""
+    words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""))
+    longer = F.filter(words, lambda word: F.length(word) > PREFIXES[0])
+    return F.concat(words, F.array_distinct(F.transform(longer, lambda word: F.concat(F.left(word, F.lit(PREFIXES[0])), F.lit("*")))))
+
+
+def fit_classifier(posteriors: DataFrame) -> PipelineModel:
+    """A logistic regression on the words of ``text`` that learns the posterior ``toxic``.
+
+    Every text counts as toxic with its posterior as weight, and as clean with the rest.
+    """
+    both = F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
+                   F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight")))
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
+    seen = hashing.transform(posteriors.select(text_features(F.col("text")).alias("terms"), "toxic"))
+    rows = stored(seen.select("features", F.inline(both)))
+    regression = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=STEPS, standardization=False)
+    return PipelineModel([hashing, regression.fit(rows)])
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,7 +197,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     ``labels`` has ``key`` and ``toxic``; they choose the voters and the share
     of toxic texts, and are no input of a score. Null and empty texts get the
-    score of a text without votes. Without labels, the list of insults votes.
+    score of a text without words. Without labels, the list of insults votes.
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     marked = labels.select(F.col(f"`{key}`").alias("key"), F.col("toxic").cast("int")).dropna()
@@ -202,18 +208,20 @@ def score_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     n, toxic = marked.agg(F.count("*"), F.sum("toxic")).first()
     prior = ((toxic or 0) + 1) / (n + 20)
 
-    cast = stored(rows.select("key", votes(F.col("text"), voters).alias("votes")))
-    patterns = stored(cast.groupBy("votes").agg(F.count("*").alias("texts")))
-    n_patterns = patterns.count()
+    cast = votes(F.col("text"), voters).alias("votes")
+    patterns = stored(rows.select(cast).groupBy("votes").agg(F.count("*").alias("texts")))
+    n_patterns, n_texts = patterns.agg(F.count("*"), F.sum("texts")).first()
+    if not n_texts:
+        return rows.select(F.col("key").alias(key), F.lit(prior).alias("score"))
     # Each task of the label model returns sums for all voters, so small tasks would only add to them.
     model = fit_label_model(patterns.coalesce(1 + n_patterns // PATTERNS_PER_TASK), len(voters), prior)
-    share = min(1.0, TRAINING_ROWS / max(1, n_patterns))
-    sample = patterns.filter(F.pmod(F.xxhash64("votes"), F.lit(1 << 20)) < int(share * (1 << 20))).toPandas()
-    sampled = Votes.of(sample["votes"])
-    weights = fit_classifier(sampled, model.posterior(sampled), sample["texts"].to_numpy(float), len(voters))
-    weight = F.lit([float(w) for w in weights])
-    total = F.aggregate("votes", F.lit(float(weights[-1])), lambda acc, v: acc + F.get(weight, v))
-    return cast.select(F.col("key").alias(key), (1 / (1 + F.exp(-total))).alias("score"))
+    share = min(1.0, TRAINING_ROWS / n_texts)
+    sample = rows.filter(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    gain = F.lit([float(g) for g in model.gains])
+    odds = F.aggregate("votes", F.lit(float(model.base)), lambda total, voter: total + F.get(gain, voter))
+    classifier = fit_classifier(sample.select("text", cast).select("text", (1 / (1 + F.exp(-odds))).alias("toxic")))
+    scored = classifier.transform(rows.select("key", text_features(F.col("text")).alias("terms")))
+    return scored.select(F.col("key").alias(key), vector_to_array("probability")[1].alias("score"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
