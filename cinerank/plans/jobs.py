@@ -33,6 +33,7 @@ from ..operators.splits import random_holdout
 from ..operators.svd import centered_ratings, evaluate_predictions, fit_svd, predict_pairs, svd_candidates
 from ..operators.title_sets import closed_title_sets, title_pair_rules
 from ..operators.tuning import tune_svd_factors
+from ..operators.viewing import continue_watching, search_suggestions, watch_next, watchlist_reminders
 from ..session import workspace
 from ..sources.artifacts import ModelStore, new_run_id
 from ..sources.incremental import upsert_catalog, upsert_interactions
@@ -164,6 +165,27 @@ def session_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnel
 
 
+def continue_watching_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's unfinished movies with the position at which to resume."""
+    tables = read_catalog_tables(spark, base_dir)
+    return continue_watching(read_audit_logs(spark, base_dir), flatten_catalog(tables), tables.movies)
+
+
+def watchlist_reminders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles that wait on each user's watchlist."""
+    return watchlist_reminders(read_audit_logs(spark, base_dir), flatten_catalog(read_catalog_tables(spark, base_dir)))
+
+
+def search_suggestions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The titles users play after each search."""
+    return search_suggestions(read_audit_logs(spark, base_dir), flatten_catalog(read_catalog_tables(spark, base_dir)))
+
+
+def watch_next_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The titles users play right after each title."""
+    return watch_next(read_audit_logs(spark, base_dir), flatten_catalog(read_catalog_tables(spark, base_dir)))
+
+
 def top_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.top_users(load_prepared(spark, base_dir).merged_interactions)
 
