@@ -1,15 +1,12 @@
 """Popularity candidate generation and user routing.
 
 The per-user walk "first N items of a ranked list the user has not seen" is
-the core of cold-start serving. It is computed without a users x items product:
-
-* The head of the ranked list (N + pad items, a bound fixed by the parameters)
-  is collected into one array and sent to every task. Each user row expands
-  to at most N + pad candidates.
-* A user who has seen more than ``pad`` of those head items may need items
-  further down. Only those users take the exact path: the ranked list is cut
-  into fixed-size blocks and each such user joins the blocks up to rank
-  N + (items seen), an equi-join whose output is linear in their history.
+the core of cold-start serving. It needs no users x items product: the ranks of
+a user's seen items are gathered in one array, the first N free ranks follow
+from it, and only those become rows.
+
+Nearly all of them lie in the head of the list. Its length is bounded by the
+parameters, so it is sent to every task. The few ranks behind it are joined.
 """
 
 from __future__ import annotations
@@ -17,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_rank, top_n_per_key
+from ..functions.ranking import global_rank
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
 CANDIDATES_PER_USER = 200
-RANK_BLOCK = 1024
 
 
 def popularity_model(train: DataFrame) -> DataFrame:
@@ -31,48 +27,26 @@ def popularity_model(train: DataFrame) -> DataFrame:
     return global_rank(counts, [F.col("score").desc(), F.col("itemid").asc()])
 
 
-def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int,
-                 pad: int | None = None, block: int = RANK_BLOCK) -> DataFrame:
+def first_unseen(users: DataFrame, seen: DataFrame, ranked: DataFrame, n: int, head: int | None = None) -> DataFrame:
     """For each user, the first ``n`` items of ``ranked`` (by ``rank``) not in ``seen``.
 
     ``users`` has ``userId``; ``seen`` has (userId, itemid) pairs; ``ranked`` has
-    ``itemid``, ``rank`` (1..) and any payload columns, which are carried along.
-    The result keeps ``rank`` as the item's position in ``ranked``.
+    ``itemid``, ``rank`` (1, 2, ... without gaps) and any payload columns, which are
+    carried along. The result keeps ``rank`` as the item's position in ``ranked``.
+    The first ``head`` items (default ``2 * n``) are broadcast.
     """
-    pad = n if pad is None else pad
-    head_size = n + pad
+    head = 2 * n if head is None else head
+    taken = seen.select("userId", "itemid").join(ranked.select("itemid", "rank"), "itemid") \
+        .groupBy("userId").agg(F.collect_set(F.col("rank").cast("int")).alias("_taken"))
+    possible = F.sequence(F.lit(1), F.lit(n) + F.size("_taken"))
+    free = F.slice(F.array_except(possible, "_taken"), 1, n)
+    wanted = users.select("userId").distinct().join(taken, "userId", "left") \
+        .withColumn("_taken", F.coalesce("_taken", F.array().cast("array<int>"))) \
+        .select("userId", F.explode(free).alias("rank"))
+    near = wanted.filter(F.col("rank") <= head).join(F.broadcast(ranked.filter(F.col("rank") <= head)), "rank")
+    far = wanted.filter(F.col("rank") > head).join(ranked.filter(F.col("rank") > head), "rank")
     payload = [c for c in ranked.columns if c not in ("itemid", "rank")]
-    users = users.select("userId").distinct()
-    seen = seen.select("userId", "itemid")
-    head = ranked.filter(F.col("rank") <= head_size)
-    head_array = head.agg(F.collect_list(F.struct("itemid", "rank", *payload)).alias("_head"))
-
-    seen_ranked = seen.join(ranked.select("itemid", "rank"), "itemid")
-    seen_counts = seen_ranked.groupBy("userId").agg(
-        F.count_if(F.col("rank") <= head_size).alias("_seen_head"),
-        F.count(F.lit(1)).alias("_seen_ranked"))
-    routed = users.join(seen_counts, "userId", "left").fillna(0, subset=["_seen_head", "_seen_ranked"])
-
-    # Fast path: the bounded head array covers the user.
-    fast = (
-        routed.filter(F.col("_seen_head") <= pad).select("userId")
-        .join(F.broadcast(head_array), how="inner", on=F.lit(True))
-        .select("userId", F.inline("_head"))
-    )
-    # Exact path: users who have seen much of the head walk further, block by block.
-    slow_users = routed.filter(F.col("_seen_head") > pad).select(
-        "userId", (F.lit(n) + F.col("_seen_ranked")).alias("_bound"))
-    blocks = slow_users.select(
-        "userId", "_bound",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_bound") - 1) / block).cast("int"))).alias("_block"))
-    blocked = ranked.withColumn("_block", F.floor((F.col("rank") - 1) / block).cast("int"))
-    slow = blocks.join(blocked, "_block").filter(F.col("rank") <= F.col("_bound")) \
-        .select("userId", "itemid", "rank", *payload)
-
-    candidates = fast.select("userId", "itemid", "rank", *payload).unionByName(slow)
-    unseen = candidates.join(seen, ["userId", "itemid"], "left_anti")
-    picked = top_n_per_key(unseen, ["userId"], [F.col("rank").asc()], n, rank_col="_pos")
-    return picked.drop("_pos")
+    return near.unionByName(far).select("userId", "itemid", "rank", *payload)
 
 
 def popularity_candidates(interactions: DataFrame, catalog: DataFrame, model: DataFrame,

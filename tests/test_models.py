@@ -149,15 +149,15 @@ def test_approximate_neighbours_of_a_larger_catalog(spark, sf01, block_titles):
     assert len(ids) > 500 and len(want & got) >= 0.9 * len(want)
 
 
-@pytest.mark.parametrize("n,pad,block", [(3, 1, 1024), (5, 0, 2), (10, 2, 7)])
-def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, pad, block):
+@pytest.mark.parametrize("n,head", [(3, 4), (5, 5), (10, 12), (10, 0)])
+def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, head):
     from cinerank.operators.candidates import first_unseen
     mi = prepared.merged_interactions
     counts = mi.groupBy("itemid").count().toPandas()
     counts = counts.sort_values(["count", "itemid"], ascending=[False, True]).reset_index(drop=True)
     counts["rank"] = range(1, len(counts) + 1)
     ranked = spark.createDataFrame(counts[["itemid", "rank"]])
-    got = first_unseen(mi.select("userId"), mi, ranked, n, pad=pad, block=block).toPandas()
+    got = first_unseen(mi.select("userId"), mi, ranked, n, head=head).toPandas()
     seen = mi.select("userId", "itemid").toPandas().groupby("userId").itemid.apply(set).to_dict()
     order = counts.itemid.tolist()
     for user, items in seen.items():
