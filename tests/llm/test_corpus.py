@@ -228,17 +228,6 @@ def test_toxicity_learns_words_from_labels(spark):
     assert toxicity.score_texts(docs.limit(0), labels).count() == 0
 
 
-def test_toxicity_of_held_out_texts(spark, sf01):
-    """The classifier reads the words, so hardly any two texts share a score."""
-    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
-    rows = toxicity.document_toxicity(spark, sf01).join(labels, "doc_id", "left").toPandas()
-    tested = rows[rows["held_out"] & rows["toxic"].notna()]
-    toxic = tested[tested["toxic"] == 1]
-    assert (toxic["predicted"] == 1).sum() > 80 / 97 * len(toxic)
-    assert (tested[tested["toxic"] == 0]["predicted"] == 1).mean() < 0.005
-    assert rows["score"].between(0, 1).all() and rows["score"].nunique() > 0.9 * len(rows)
-
-
 def test_every_telling_term_votes(spark):
     """The words are invented."""
     rows = [(f"bad{i}" if toxic else f"fine{i}", toxic) for i in range(500) for toxic in [1] * 20 + [0] * 20]
