@@ -1,9 +1,12 @@
 import itertools
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from cinerank.operators import similarity, splits
+from cinerank.operators import similarity, splits, svd
 from cinerank.operators.sampling import label_balance, negative_samples, training_pairs
 from cinerank.operators.svd import evaluate_predictions, fit_svd, predict_pairs, svd_candidates
 from cinerank.plans.prepare import load_prepared
@@ -164,3 +167,20 @@ def test_first_unseen_exact_path_matches_brute_force(spark, prepared, n, head):
         want = [x for x in order if x not in items][:n]
         mine = got[got.userId == user].sort_values("rank").itemid.tolist()
         assert mine == want, user
+
+
+def test_scoring_memory_does_not_grow_with_the_catalog():
+    def peak(n_items):
+        # Made up for the test: users and factors without meaning.
+        rng = np.random.default_rng(3)
+        ids, v = np.array([f"{i:06}" for i in range(n_items)], dtype=object), rng.normal(size=(n_items, 4))
+        users = pd.DataFrame({"userId": [str(u) for u in range(256)], "user_mean": 3.0,
+                              "factors": list(rng.normal(size=(256, 4)) * 0.1), "seen": [[u] for u in range(256)]})
+        tracemalloc.start()
+        found = pd.concat(svd._candidate_fn(SimpleNamespace(value=(0, ids, v)), 5, [2, 4])([users]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 256 * 2 * 5 and not (found["itemid"].astype(int) == found["userId"].astype(int)).any()
+        return most
+
+    assert peak(80_000) < 2 * peak(20_000)
