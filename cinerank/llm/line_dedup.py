@@ -14,10 +14,10 @@ matches exact repeats alone. These are found by the hash of the line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.text import fresh_name, read_table, small_or_shuffled, stored
+from cinerank.llm.text import fresh_name, read_table, small_or_shuffled, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -39,10 +39,19 @@ def place() -> Column:
     return F.struct("key", "doc", "line")
 
 
-def word_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line with the hashes of its ``words`` and of their whole sequence: key, doc, line, words, set."""
+def word_hashes(docs: DataFrame, key: str, text: str, places: DataFrame | None = None) -> DataFrame:
+    """Every line with the hashes of its ``words`` and of their whole sequence: key, doc, line, words, set.
+
+    With ``places`` (key, doc, line) only the lines that stand there.
+    """
+    # The text is hashed before its lines become rows, so once for each document.
     lines = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("doc"),
-                        F.posexplode(F.split(F.lower(F.col(f"`{text}`")), "\n")).alias("line", "line_text"))
+                        F.split(F.lower(F.col(f"`{text}`")), "\n").alias("lines")) \
+        .select("key", "doc", F.posexplode("lines").alias("line", "line_text"))
+    if places is not None:
+        wanted = small_or_shuffled(places.toDF("at_key", "at_doc", "at_line"), BROADCAST_ROWS)
+        lines = lines.join(wanted, F.col("key").eqNullSafe(F.col("at_key")) & (F.col("doc") == F.col("at_doc"))
+                           & (F.col("line") == F.col("at_line")), "left_semi")
     # Splitting at a plain space is several times faster than by pattern.
     spaced = F.replace(F.replace("line_text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     words = F.array_remove(F.split(spaced, " "), "")
@@ -70,11 +79,9 @@ def line_tokens(common: list[int] | None = None) -> Column:
     return F.sort_array(F.transform(tokens, late) if common else tokens)
 
 
-def common_buckets(lines: DataFrame) -> list[int]:
-    """Hash buckets of the tokens that are frequent in the whole corpus."""
-    starts = F.slice("words", 1, F.size("words") - SHINGLE_WORDS + 1)
-    tokens = lines.select("words", F.posexplode(starts).alias("start", "word")).select(token_at(F.col("start")).alias("token"))
-    counts = stored(tokens.groupBy(bucket(F.col("token")).alias("bucket")).count())
+def common_buckets(tokens: DataFrame) -> list[int]:
+    """Hash buckets of the tokens that are frequent among all ``tokens``."""
+    counts = written(tokens.groupBy(bucket(F.col("token")).alias("bucket")).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     return sorted(r["bucket"] for r in counts.filter(F.col("count") > max(COMMON, COMMON * total / BUCKETS)).collect())
 
@@ -88,8 +95,10 @@ def with_prefix(lines: DataFrame, common: list[int], similarity: float) -> DataF
 
     Only the tokens with the lowest first words are built. That is enough
     unless some of them repeat or are common; such lines order all their tokens.
+    Lines of fewer words than a shingle have an empty prefix.
     """
-    n = F.size("words") - SHINGLE_WORDS + 1
+    # Short lines go through the same steps, so that all lines are read in one pass.
+    n = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))
     last = F.element_at(F.sort_array(F.slice("words", 1, n)), prefix_length(n, similarity)) \
         .bitwiseOR(F.lit((1 << (32 - WORD_BITS)) - 1))
     # Inside a one-element array the bound is computed once, not for every word.
@@ -101,7 +110,8 @@ def with_prefix(lines: DataFrame, common: list[int], similarity: float) -> DataF
         enough = enough & ~F.exists("low", lambda token: bucket(token).isin(common))
     ordered = built.withColumn("tokens", F.when(enough, F.sort_array("low")).otherwise(line_tokens(common))) \
         .withColumn("size", F.when(enough, n).otherwise(F.size("tokens")))
-    return ordered.withColumn("prefix", F.slice("tokens", 1, prefix_length(F.col("size"), similarity))) \
+    prefix = F.slice("tokens", 1, prefix_length(F.col("size"), similarity))
+    return ordered.withColumn("prefix", F.when(F.size("words") >= SHINGLE_WORDS, prefix).otherwise(F.array().cast("array<bigint>"))) \
         .drop("words", "low", "tokens", "size")
 
 
@@ -118,27 +128,28 @@ def needed(size_a: Column, size_b: Column, similarity: float) -> Column:
 
 
 def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The classes of ``linked`` (set, first, shared) whose first line matches an earlier line nearly."""
-    small = small_or_shuffled(linked.select("set", "first"), BROADCAST_ROWS)
-    full = stored(lines.join(small, "set").filter(place().eqNullSafe(F.col("first")))
-                  .select("set", place().alias("place"), line_tokens().alias("tokens")))
+    """The classes of ``linked`` (set, first, shared) whose first line matches an earlier line nearly.
+
+    ``lines`` has the words of these first lines.
+    """
+    full = written(lines.select("set", place().alias("place"), line_tokens().alias("tokens")))
     # Most of a match's tokens are in another linked line. Lines that share no more than a passage end here.
     every = full.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    held = stored(every.groupBy("token").count().filter("count > 1").select("token"))
-    covered = small_or_shuffled(stored(
+    held = written(every.groupBy("token").count().filter("count > 1").select("token"))
+    covered = small_or_shuffled(written(
         every.join(small_or_shuffled(held, BROADCAST_ROWS), "token").groupBy("set", "size").count()
         .filter(F.col("count") >= F.col("size") * similarity - 1e-9).select("set")), BROADCAST_ROWS)
     full, linked = full.join(covered, "set"), linked.join(covered, "set")
     uses = linked.select("set", "first", F.explode("shared").alias("token"))
     ends = uses.groupBy("token").agg(F.min(F.struct("first", "set")).alias("low"))
-    uses = stored(uses.join(ends, "token"))
+    uses = written(uses.join(ends, "token"))
 
     likely = uses.filter("low.set <> set").groupBy("set").agg(F.mode("low.set").alias("other"))
-    settled = stored(full.join(likely, "set").alias("a")
+    settled = written(full.join(likely, "set").alias("a")
                      .join(full.alias("b"), (F.col("a.other") == F.col("b.set")) & alike(similarity))
                      .select("a.set").distinct())
 
-    asks = stored(uses.filter("first > low.first").join(settled, "set", "left_anti").select("set", "first", "token"))
+    asks = written(uses.filter("first > low.first").join(settled, "set", "left_anti").select("set", "first", "token"))
     asked = asks.groupBy("token").agg(F.max("first").alias("high"))
     answers = uses.join(asked, "token").filter("first < high").select("set", "token")
 
@@ -151,30 +162,41 @@ def near_matches(linked: DataFrame, lines: DataFrame, similarity: float) -> Data
     within = F.least(size_a - F.col("a.at"), size_b - F.col("b.at")) + F.least("a.at", "b.at") \
         >= needed(size_a, size_b, similarity)
     found = a.join(b, (F.col("a.token") == F.col("b.token")) & within & alike(similarity), "left_semi")
-    # Spark cannot carry what it knows of a checkpointed column through a union, so the column gets a new identity.
-    return settled.select(F.col("set").alias("set")).union(found.select("set")).distinct()
+    return settled.select("set").union(found.select("set")).distinct()
+
+
+def prefix_index(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """Every line with words and its prefix: key, doc, line, set, prefix.
+
+    Tokens that are common among the prefixes move to the end of the order. That
+    changes only the prefixes that hold one, so only their lines are read again.
+    """
+    index = written(with_prefix(word_hashes(docs, key, text).filter(F.size("words") > 0), [], similarity))
+    common = common_buckets(index.select(F.explode("prefix").alias("token")))
+    if not common:
+        return index
+    crowded = F.exists("prefix", lambda token: bucket(token).isin(common))
+    again = word_hashes(docs, key, text, index.filter(crowded).select("key", "doc", "line"))
+    return written(index.filter(~crowded).unionByName(with_prefix(again, common, similarity)))
 
 
 def earlier_matches(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to remove: key, the hash ``doc`` of the text, and the positions ``removed`` from 0."""
-    # The hashes of all words take more room than the texts. They are made again where they are needed.
-    every = word_hashes(docs, key, text)
-    lines = every.filter(F.size("words") >= SHINGLE_WORDS)
-    short = every.filter(F.size("words").between(1, SHINGLE_WORDS - 1)) \
-        .select(*[F.col(c).alias(c) for c in ("key", "doc", "line", "set")], F.array().cast("array<bigint>").alias("prefix"))
-    index = stored(with_prefix(lines, common_buckets(lines), similarity).unionByName(short))
-
-    # Lines with equal words are one class, known by its first line.
-    tokens = index.select("set", "key", "doc", "line", F.explode("prefix").alias("token"))
-    shared = stored(tokens.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b"))
-                    .filter("a <> b").select("token"))
-    linked = stored(tokens.join(small_or_shuffled(shared, BROADCAST_ROWS), "token")
-                    .groupBy("set").agg(F.collect_set("token").alias("shared"), F.min(place()).alias("first")))
-    near = stored(near_matches(linked, lines, similarity)).withColumn("near", F.lit(True))
+    index = prefix_index(docs, key, text, similarity)
+
+    # Lines with equal words are one class, known by its first line. The window moves each token once.
+    token = Window.partitionBy("token")
+    shared = written(index.select("set", F.explode("prefix").alias("token"))
+                    .select("set", "token", F.min("set").over(token).alias("a"), F.max("set").over(token).alias("b"))
+                    .filter("a <> b").groupBy("set").agg(F.collect_set("token").alias("shared")))
+    linked = written(index.select("set", place().alias("place")).join(small_or_shuffled(shared, BROADCAST_ROWS), "set")
+                    .groupBy("set").agg(F.min("place").alias("first"), F.first("shared").alias("shared")))
+    lines = word_hashes(docs, key, text, linked.select("first.*"))
+    near = written(near_matches(linked, lines, similarity)).withColumn("near", F.lit(True))
 
     repeated = index.groupBy("set").agg(F.min(place()).alias("first"), F.count("*").alias("n")) \
         .join(near, "set", "left").filter("n > 1 or near")
-    return stored(index.select("set", "key", "doc", "line").join(repeated, "set")
+    return written(index.select("set", "key", "doc", "line").join(repeated, "set")
                   .filter(F.col("near").isNotNull() | ~place().eqNullSafe(F.col("first")))
                   .groupBy("key", "doc").agg(F.collect_set("line").alias("removed")))
 

@@ -128,6 +128,21 @@ def test_line_dedup_is_exact(docs):
     assert line_dedup.remove_repeated_lines(docs).columns == docs.columns
 
 
+def test_lines_of_any_length_are_indexed_in_one_pass(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six\none two\n\none")], "doc_id int, text string")
+    index = line_dedup.with_prefix(line_dedup.word_hashes(docs, "doc_id", "text").filter("size(words) > 0"), [], 0.8)
+    assert {(r.line, len(r.prefix)) for r in index.collect()} == {(0, 1), (1, 0), (3, 0)}
+
+
+def test_common_tokens_change_the_index_but_no_match(docs, monkeypatch):
+    def found():
+        return {(r.key, r.doc, tuple(sorted(r.removed))) for r in line_dedup.earlier_matches(docs, "doc_id", "text").collect()}
+
+    expected = found()
+    monkeypatch.setattr(line_dedup, "COMMON", 2)
+    assert found() == expected
+
+
 def test_copies_with_short_lines_go_completely(spark):
     text = "A Title\nthis line has more than five words\n\nThe end"
     docs = spark.createDataFrame([(1, text), (2, text), (3, "a  title\nThe end of it")], "doc_id int, text string")
