@@ -113,6 +113,30 @@ def test_evaluate_without_test_pairs(spark):
     assert row.rmse == float("inf") and row.mae == float("inf") and row.n_samples == 0
 
 
+def test_similar_items_hold_only_a_strip_of_the_product(monkeypatch):
+    titles, rng = 3000, np.random.default_rng(3)
+    # Everyone's account 0 rated all titles, so all pairs are similar.
+    item = np.concatenate([np.arange(titles), rng.integers(0, titles, 4000)])
+    cells = np.unique(np.stack([item, np.concatenate([np.zeros(titles, int), rng.integers(1, 300, 4000)])]), axis=1)
+    block = (cells[0], cells[1], rng.choice([3.0, 5.0], cells.shape[1]))
+    dense = np.zeros((titles, 300))
+    dense[block[0], block[1]] = block[2]
+    dense /= np.linalg.norm(dense, axis=1)[:, None]
+    expected = dense @ dense.T
+    np.fill_diagonal(expected, 0)
+
+    monkeypatch.setattr(similarity, "STRIP_CELLS", 1 << 16)
+    tracemalloc.start()
+    found = [np.concatenate(part) for part in zip(*similarity.best_in_block(block, block, titles, titles, True, 5))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < expected.nbytes / 5
+    order = np.lexsort((found[1], -np.round(found[2], 6), found[0]))
+    assert (found[0][order] == np.repeat(np.arange(titles), 5)).all()
+    best = np.argsort(-np.round(expected, 6), axis=1, kind="stable")[:, :5]
+    assert (found[1][order] == best.ravel()).all()
+
+
 def test_similar_items_exact_and_approx(spark, prepared):
     mi = prepared.merged_interactions
     exact = similarity.similar_items(spark, mi).toPandas()
