@@ -5,35 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import top_n_per_key
+from ..functions.ranking import global_rank, top_n_per_key
 from ..functions.sql import with_ctes
 from .merged import PREPARED_CTES
 
 TOP_N = 10
+# More than there are titles.
+NUMBERS = 1 << 31
 
 
 def because_you_watched(interactions: DataFrame, catalog: DataFrame, similar: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each user's unseen titles with the highest sum of rating x cosine over similar titles they rated.
 
-    ``similar`` lists (itemid, neighbour, cosine). The sum and its largest part,
-    which is the reason given, come from one aggregation that Spark starts
-    before the shuffle. The user's own titles take part in it as marked rows, so
-    seen titles drop out without another join.
+    ``similar`` lists (itemid, neighbour, cosine). Every interaction moves to its
+    user once, with its title's neighbours as short lists of numbers; these become
+    rows only there. The title itself is in the list without a cosine, so seen
+    titles drop out without another join.
     """
     rated = interactions.select("userId", "itemid", "rating")
-    part = F.col("rating") * F.col("cosine")
-    parts = rated.join(similar.select("itemid", "neighbour", "cosine"), "itemid").select(
-        "userId", F.col("neighbour").alias("candidate"), part.alias("part"),
-        # The least struct has the largest part and then the smallest id.
-        F.struct((-F.round(part, 6)).alias("less"), "itemid").alias("reason"), F.lit(False).alias("seen"))
-    own = rated.select("userId", "itemid", F.lit(0.0), F.lit(None).cast(parts.schema["reason"].dataType), F.lit(True))
-    scored = parts.union(own).groupBy("userId", "candidate").agg(
-        F.sum("part").alias("score"), F.min("reason").alias("reason"), F.max("seen").alias("seen")).filter(~F.col("seen"))
-    best = top_n_per_key(scored, ["userId"], [F.round("score", 6).desc(), F.col("candidate").asc()], top_n)
-    titles = catalog.select("itemid", "title", "type")
-    reasons = catalog.select(F.col("itemid").alias("because_itemid"), F.col("title").alias("because_title"))
-    return best.select("userId", "rank", F.col("candidate").alias("itemid"), "score", F.col("reason.itemid").alias("because_itemid")) \
-        .join(titles, "itemid").join(reasons, "because_itemid") \
+    # Numbered in id order, so a smaller number is a smaller id.
+    items = global_rank(rated.select("itemid").union(similar.select("neighbour")).distinct(), [F.col("itemid").asc()], rank_col="i", start=0)
+    lists = similar.select("itemid", "neighbour", "cosine").join(items, "itemid").join(items.toDF("neighbour", "j"), "neighbour") \
+        .groupBy("i").agg(F.collect_list("j").alias("near"), F.collect_list("cosine").alias("cosines"))
+    near = F.concat(F.coalesce("near", F.array().cast("array<int>")), F.array("i"))
+    parts = rated.join(items, "itemid").join(lists, "i", "left").select("userId", "rating", "i", near.alias("near"), "cosines") \
+        .repartition("userId").select("userId", "rating", "i", "cosines", F.posexplode("near").alias("at", "candidate")) \
+        .select("userId", "candidate", "i", (F.col("rating") * F.get("cosines", F.col("at"))).alias("part"))
+    # The least number has the largest part and then the smallest id.
+    reason = F.col("i") - F.rint(F.round("part", 6) * 1e6).cast("long") * NUMBERS
+    scored = parts.groupBy("userId", "candidate").agg(
+        F.sum("part").alias("score"), F.min(reason).alias("reason"), F.max(F.col("part").isNull()).alias("seen")).filter(~F.col("seen"))
+    best = top_n_per_key(scored, ["userId"], [F.round("score", 6).desc(), F.col("candidate").asc()], top_n) \
+        .withColumn("because", F.pmod("reason", F.lit(NUMBERS)).cast("int"))
+    titles = catalog.select("itemid", "title", "type").join(items.toDF("itemid", "candidate"), "itemid")
+    reasons = catalog.select(F.col("itemid").alias("because_itemid"), F.col("title").alias("because_title")) \
+        .join(items.toDF("because_itemid", "because"), "because_itemid")
+    return best.join(titles, "candidate").join(reasons, "because") \
         .select("userId", "rank", "itemid", "title", "type", "score", "because_itemid", "because_title")
 
 

@@ -56,3 +56,15 @@ def test_tuned_factors_equal_separate_fits(spark, sf001):
     assert [r["n_factors"] for r in found.values() if r["best"]] == [best["n_factors"]]
     none = tune_svd_factors(spark, train, held.limit(0), p.merged_catalog, (5, 2)).collect()
     assert {(r["n_factors"], r["ndcg_at_k"], r["best"]) for r in none} == {(2, None, True), (5, None, False)}
+
+
+def test_recommended_parts_are_summed_without_sorting(spark):
+    rated = spark.createDataFrame([("u", "a", 5), ("u", "b", 3), ("v", "c", 3)], "userId string, itemid string, rating int")
+    catalog = spark.createDataFrame([(i, i.upper(), "MOVIE") for i in "abcd"], "itemid string, title string, type string")
+    similar = spark.createDataFrame([("a", "b", 0.9), ("a", "c", 0.3), ("b", "c", 0.5), ("b", "d", 0.2)],
+                                    "itemid string, neighbour string, cosine double")
+    found = explained.because_you_watched(rated, catalog, similar)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    # Both parts of c are 1.5, so the smaller id is the reason.
+    assert [(r.userId, r.rank, r.itemid, round(r.score, 6), r.because_title) for r in found.orderBy("rank").collect()] \
+        == [("u", 1, "c", 3.0, "A"), ("u", 2, "d", 0.6, "B")]
