@@ -1,29 +1,21 @@
 """Titles alike in genres, keywords, cast and directors, watched or not.
 
-Rare attributes weigh most. Titles are looked up by their rarest attributes
-first. What the other attributes could still add is known beforehand: it bounds
-the similarity of every title that was not met yet. A title asks only for as
-many attributes as are needed to bring that bound below its twentieth match, so
-the long lists of common genres are hardly ever read. Titles with the same
-attributes are compared once, as one class.
+Rare attributes weigh most. A title is a sparse vector of its attributes'
+weights, and its neighbours are found like those by ratings: a strip of the
+product of all titles at a time, of which only the best of each title are kept.
+Pairs that share a common genre are thereby never listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import top_n_per_key
 from ..functions.sql import with_ctes
 from ..session import shared_root
 from ..sources.tables import CatalogTables
 from .catalog import CATALOG_TYPES, FLAT_CATALOG_SQL, content_items
-
-NEIGHBOURS = 20
-# The first look-up takes attributes until the others cannot make titles more alike than this.
-FIRST_BOUND = 0.5
-# Similarities are ranked by six decimals, so a bound must be this far below to be certain.
-MARGIN = 1e-6
+from .similarity import NEIGHBOURS, nearest_by_cosine
 
 
 def title_attributes(tables: CatalogTables) -> DataFrame:
@@ -42,48 +34,11 @@ def title_attributes(tables: CatalogTables) -> DataFrame:
     return items.join(linked, "content_id").select("itemid", "kind", "name").distinct()
 
 
-def weighted_titles(attributes: DataFrame, n_titles: int) -> DataFrame:
-    """Each title's attributes with their squared weights, from rare to common: itemid, attributes."""
-    weight = F.log(F.lit(float(max(n_titles, 1))) / F.col("n"))
-    weighted = attributes.groupBy("kind", "name").agg(F.count("*").alias("n")) \
-        .select("kind", "name", "n", (weight * weight).alias("w2")).filter("w2 > 0")
-    return attributes.join(weighted, ["kind", "name"]).groupBy("itemid") \
-        .agg(F.array_sort(F.collect_list(F.struct("n", "kind", "name", "w2"))).alias("attributes"))
-
-
-def attribute_classes(titles: DataFrame, keep: int) -> DataFrame:
-    """Titles with equal attributes as one class, named for its first title: class, attributes, norm2, members.
-
-    ``members`` are the first ``keep`` titles.
-    """
-    return top_n_per_key(titles, ["attributes"], [F.col("itemid")], keep).groupBy("attributes") \
-        .agg(F.array_sort(F.collect_list("itemid")).alias("members")) \
-        .select(F.get("members", F.lit(0)).alias("class"), "attributes", total(F.col("attributes")).alias("norm2"), "members")
-
-
-def total(attributes: Column) -> Column:
-    return F.aggregate(attributes, F.lit(0.0), lambda sum_, a: sum_ + a["w2"])
-
-
-def looked_up(classes: DataFrame, bound: Column) -> DataFrame:
-    """The attributes to look up until no title without any of them can be more alike than ``bound``."""
-    # Shared attributes weigh s at most; then the other title's norm is sqrt(s) at least, and the cosine sqrt(s / norm2) at most.
-    enough = F.col("norm2") * bound * bound
-    taken = F.filter(F.transform("attributes", lambda a, i: F.when(
-        total(F.slice("attributes", i + 1, F.size("attributes"))) >= enough, a)), lambda a: a.isNotNull())
-    return classes.select("class", F.explode(taken).alias("attribute")).select("class", "attribute.kind", "attribute.name")
-
-
-def matches(asked: DataFrame, classes: DataFrame, keep: int) -> DataFrame:
-    """The best ``keep`` classes among those that share a looked-up attribute, by exact similarity."""
-    postings = classes.select(F.col("class").alias("other"), F.explode("attributes").alias("attribute")) \
-        .select("other", "attribute.kind", "attribute.name")
-    pairs = asked.join(postings, ["kind", "name"]).select("class", "other").distinct()
-    other = classes.select(F.col("class").alias("other"), F.col("attributes").alias("others"), F.col("norm2").alias("other2"), "members")
-    shared = total(F.array_intersect("attributes", "others"))
-    scored = pairs.join(classes.select("class", "attributes", "norm2"), "class").join(other, "other") \
-        .select("class", "other", "members", (shared / F.sqrt(F.col("norm2") * F.col("other2"))).alias("similarity"))
-    return top_n_per_key(scored, ["class"], [F.round("similarity", 6).desc(), F.col("other").asc()], keep, "place")
+def weighted_attributes(attributes: DataFrame, n_titles: int) -> DataFrame:
+    """Each title's attributes with their weights, without those that all titles have: itemid, feature, r."""
+    name = F.concat_ws(":", "kind", "name").alias("feature")
+    weights = attributes.groupBy(name).agg(F.log(F.lit(float(max(n_titles, 1))) / F.count("*")).alias("r")).filter("r <> 0")
+    return attributes.select("itemid", name).join(weights, "feature").select("itemid", "feature", "r")
 
 
 def more_like_this(attributes: DataFrame, n_titles: int, n: int = NEIGHBOURS) -> DataFrame:
@@ -93,26 +48,8 @@ def more_like_this(attributes: DataFrame, n_titles: int, n: int = NEIGHBOURS) ->
     Titles without a shared attribute of any weight have no rows.
     """
     shared_root(attributes.sparkSession)
-    keep = n + 1  # a title is among its own matches
-    titles = weighted_titles(attributes, n_titles).checkpoint()
-    classes = attribute_classes(titles, keep).checkpoint()
-    first = matches(looked_up(classes, F.lit(FIRST_BOUND)), classes, keep).checkpoint()
-    # The similarity that a title must reach to be among the first ``keep``; 0 if there are fewer so far.
-    reached = F.sum(F.size("members")).over(Window.partitionBy("class").orderBy("place"))
-    bounds = first.withColumn("reached", reached).groupBy("class") \
-        .agg(F.coalesce(F.max(F.when(F.col("reached") >= keep, F.col("similarity"))) - MARGIN, F.lit(0.0)).alias("bound"))
-    unsure = bounds.filter(F.col("bound") < FIRST_BOUND)
-    second = matches(looked_up(classes.join(unsure, "class"), F.greatest("bound", F.lit(0.0))), classes, keep)
-
-    members = first.join(unsure, "class", "left_anti").unionByName(second) \
-        .select("class", "similarity", F.explode("members").alias("neighbour"))
-    order = F.struct((-F.round("similarity", 6)).alias("less"), "neighbour", "similarity")
-    best = top_n_per_key(members, ["class"], [F.round("similarity", 6).desc(), F.col("neighbour").asc()], keep) \
-        .groupBy("class").agg(F.array_sort(F.collect_list(order)).alias("best"))
-    others = F.slice(F.filter("best", lambda b: b["neighbour"] != F.col("itemid")), 1, n)
-    return titles.join(classes.select("attributes", "class"), "attributes").join(best, "class") \
-        .select("itemid", F.posexplode(others).alias("at", "match")) \
-        .select("itemid", (F.col("at") + 1).alias("rank"), "match.neighbour", "match.similarity")
+    return nearest_by_cosine(weighted_attributes(attributes, n_titles).checkpoint(), n) \
+        .select("itemid", "rank", "neighbour", F.col("cosine").alias("similarity"))
 
 
 MORE_LIKE_THIS_SQL = with_ctes({"catalog": FLAT_CATALOG_SQL}, """

@@ -35,6 +35,18 @@ def test_titles_with_equal_attributes(spark):
     assert len(found) == 30
 
 
+def test_titles_of_a_common_genre_are_never_listed_as_pairs(spark):
+    # Made-up titles: one genre for all but one, and a keyword for every two.
+    rows = [(f"t{i:03}", "genre", "Drama") for i in range(299)] + [(f"t{i:03}", "keyword", f"k{i // 2}") for i in range(300)]
+    found = alike.more_like_this(spark.createDataFrame(rows, "itemid string, kind string, name string"), 300, n=2)
+    # Blocks of titles are compared; no row holds the attributes of two titles.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "array_intersect" not in plan
+    best = {(r["itemid"], r["rank"]): r["neighbour"] for r in found.collect()}
+    assert best["t000", 1] == "t001" and best["t000", 2] == "t002" and best["t007", 1] == "t006" and best["t007", 2] == "t000"
+    assert best["t299", 1] == "t298" and len(best) == 599
+
+
 def test_tuned_factors_equal_separate_fits(spark, sf001):
     p = load_prepared(spark, sf001)
     split = with_split(p.merged_interactions)
