@@ -29,6 +29,7 @@ NEGATIVES_PER_POSITIVE = 4
 SAMPLING_SEED = 42
 # Rows that a task gathers before it passes them on.
 OUTPUT_ROWS = 100_000
+BROADCAST_TITLES = 2_000_000
 
 
 def catalog_positions(catalog: DataFrame) -> DataFrame:
@@ -36,6 +37,14 @@ def catalog_positions(catalog: DataFrame) -> DataFrame:
     return global_rank(catalog.select("itemid").distinct(), [F.col("itemid").asc()], rank_col="idx", start=0)
 
 
+def beside_pairs(items: DataFrame, n_items: int) -> DataFrame:
+    """``items``, one row per title, for a join with user-title pairs.
+
+    They are sent to every task unless the catalog is huge, so the pairs stay where they are.
+    """
+    return F.broadcast(items) if n_items <= BROADCAST_TITLES else items
+
+
 def unseen_positions(seen: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The positions of the titles with these ranks among the unseen; ``seen`` is sorted."""
     # The j-th seen title has seen[j] - j unseen ones before it.
@@ -95,7 +104,7 @@ def negative_samples(train: DataFrame, catalog: DataFrame, seed: int = SAMPLING_
         ranks = rng.choice(unseen, min(ratio * user.rows, unseen), replace=False) if unseen else np.empty(0, np.int64)
         return pd.DataFrame({"userId": user.userId, "idx": unseen_positions(positions, ranks).astype(np.int32)})
 
-    return map_users(users, draw, "userId string, idx int", seed).join(items, "idx") \
+    return map_users(users, draw, "userId string, idx int", seed).join(beside_pairs(items, n_items), "idx") \
         .select("userId", "itemid", F.lit(0).alias("label"))
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from ..operators import features as feat
 from ..operators.candidates import popularity_model
 from ..operators.ranker import RANKER_PARAMS, feature_importance, fit_ranker
-from ..operators.sampling import negative_samples, training_pairs
+from ..operators.sampling import beside_pairs, negative_samples, training_pairs
 from ..operators.splits import check_split, split_time, train_part, validation_part, with_split
 from ..operators.svd import MAX_FACTORS, SvdModel, fit_svd
+from ..session import shared_root
 from ..sources.artifacts import ModelStore, new_run_id
 from .prepare import Prepared
 
@@ -65,7 +66,10 @@ def training_features(prepared: Prepared, ts: TrainingSplit, pairs: DataFrame) -
     users = feat.user_features(ts.train)
     items = feat.item_features(ts.train, prepared.merged_catalog,
                                anchor=ts.split_time.select(F.col("split_time").alias("anchor")))
-    joined = feat.attach_features(pairs, users, items)
+    # Catalog-sized, and read both for the means and for the rows.
+    shared_root(pairs.sparkSession)
+    items = items.checkpoint()
+    joined = feat.attach_features(pairs, users, beside_pairs(items, items.count()))
     done = feat.impute_global(joined)
     return done.select("userId", "itemid", F.col("label").cast("int"), *feat.FEATURE_COLUMNS)
 

@@ -51,6 +51,13 @@ def test_negative_samples_exact_path(spark):
     assert got == {"u": 3, "v": 4}
 
 
+def test_drawn_pairs_stay_where_they_are_when_titles_are_joined(spark):
+    train = spark.createDataFrame([("u", "a", 5), ("v", "b", 3)], "userId string, itemid string, rating int")
+    drawn = negative_samples(train, spark.createDataFrame([(i,) for i in "abcd"], "itemid string"))
+    top = drawn._jdf.queryExecution().optimizedPlan().toString().split("MapInPandas")[0]
+    assert "rightHint=(strategy=broadcast)" in top
+
+
 def test_label_balance(spark, prepared, train):
     pairs = training_pairs(train, negative_samples(train, prepared.merged_catalog))
     row = label_balance(pairs).first()
