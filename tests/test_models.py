@@ -215,3 +215,29 @@ def test_scoring_memory_does_not_grow_with_the_catalog():
         return most
 
     assert peak(80_000) < 2 * peak(20_000)
+
+
+@pytest.mark.parametrize("rank", [20, 400])
+def test_leading_eigenvectors_take_few_passes(rank):
+    c = np.random.default_rng(1).standard_normal((500, rank)) @ np.random.default_rng(2).standard_normal((rank, 900)) * np.linspace(0.1, 2, 900)
+    passes = []
+    v, sigma = svd.leading_eigenvectors(lambda q: passes.append(1) or c.T @ (c @ q), 900, 50)
+    _, s, vt = np.linalg.svd(c, full_matrices=False)
+    k = min(rank, 50)
+    assert len(passes) < 50 and len(sigma) == k and np.allclose(sigma, s[:k], rtol=1e-8)
+    assert np.allclose(v @ v.T, vt[:k].T @ vt[:k], atol=1e-6)
+
+
+def test_svd_of_a_long_catalog_matches_the_gramian(spark, monkeypatch):
+    # Made-up ratings.
+    rng = np.random.default_rng(3)
+    cells = [(f"u{u:02d}", f"i{i:03d}", int(rng.integers(1, 6))) for u in range(40) for i in rng.choice(150, 30, replace=False)]
+    train = spark.createDataFrame(cells, "userId string, itemid string, rating int")
+    want = fit_svd(spark, train, train, n_factors=6)
+    monkeypatch.setattr(svd, "GRAMIAN_MAX_ITEMS", 10)
+    monkeypatch.setattr(svd, "PRODUCT_ROWS", 100)
+    # MLlib's own iteration is not needed.
+    monkeypatch.setattr("pyspark.mllib.linalg.distributed.RowMatrix.computeSVD", None)
+    got = fit_svd(spark, train, train, n_factors=6)
+    assert np.allclose(got.singular_values, want.singular_values, rtol=1e-8)
+    assert np.allclose(got.v @ got.v.T, want.v @ want.v.T, atol=1e-7)
